@@ -35,7 +35,7 @@ def with_document_postings(docs: DataFrame, doc: str = "doc_name", out: str = "p
     """
     pairs = docs.select(
         F.col(doc),
-        F.array_sort(
+        F.sort_array(
             F.transform(tokens("text"), lambda t, i: F.struct(t.alias("term"), (i + 1).cast("int").alias("pos")))
         ).alias("_pairs"),
     )

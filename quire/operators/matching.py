@@ -35,21 +35,47 @@ def postings_of_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return postings.join(wanted, "term", "left_semi")
 
 
-def phrase_documents(phrases: DataFrame, postings: DataFrame, doc: str = "doc_name") -> DataFrame:
+def phrase_documents(
+    phrases: DataFrame, postings: DataFrame, doc: str = "doc_name", term_stats: DataFrame | None = None
+) -> DataFrame:
     """``phrase_key, doc`` where the phrase's words occur adjacent and in order.
 
-    A repeated word needs its own position: each occurrence has its own offset.
+    One-word phrases are a plain lookup of the word's postings. Longer phrases start
+    from their rarest word (smallest document frequency): only documents holding
+    it are candidates, and the other words' positions are fetched for those
+    candidates alone, so a phrase pairing a rare word with a word found everywhere
+    touches the rare word's documents, not the common word's. A repeated word needs
+    its own position: each occurrence has its own offset.
     """
     words = _phrase_words(phrases)
-    hits = postings.select("term", doc, "positions").join(words, "term")
-    grouped = hits.groupBy("phrase_key", doc).agg(
-        F.first("k").alias("k"), F.collect_list(F.struct("offset", "positions")).alias("w")
+    single = words.where(F.col("k") == 1).select("phrase_key", "term")
+    single_docs = postings.select("term", doc).join(single, "term").select("phrase_key", doc)
+
+    multi = words.where(F.col("k") > 1)
+    if term_stats is None:
+        term_stats = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    rated = multi.join(term_stats.select("term", "df"), "term", "left").withColumn(
+        "df", F.coalesce("df", F.lit(0))
     )
-    shifted = F.transform("w", lambda x: F.transform(x["positions"], lambda p: p - x["offset"]))
+    anchor = rated.groupBy("phrase_key").agg(
+        F.min(F.struct("df", "offset", "term")).alias("a"), F.first("k").alias("k")
+    ).select("phrase_key", "k", F.col("a.offset").alias("a_offset"), F.col("a.term").alias("term"))
+    candidates = postings.select("term", doc, F.col("positions").alias("a_positions")).join(anchor, "term").drop("term")
+    others = rated.join(anchor.select("phrase_key", "a_offset"), "phrase_key").where(
+        F.col("offset") != F.col("a_offset")
+    ).select("phrase_key", "offset", "term")
+    needed = candidates.select("phrase_key", doc).join(others, "phrase_key")
+    found = needed.join(postings.select("term", doc, "positions"), ["term", doc])
+    grouped = found.groupBy("phrase_key", doc).agg(
+        F.collect_list(F.struct("offset", "positions")).alias("w")
+    ).join(candidates, ["phrase_key", doc])
     starts = F.aggregate(
-        F.slice(shifted, 2, 1 << 30), F.element_at(shifted, 1), lambda acc, s: F.array_intersect(acc, s)
+        F.col("w"),
+        F.transform("a_positions", lambda p: p - F.col("a_offset")),
+        lambda acc, x: F.array_intersect(acc, F.transform(x["positions"], lambda p: p - x["offset"])),
     )
-    return grouped.where((F.size("w") == F.col("k")) & (F.size(starts) > 0)).select("phrase_key", doc)
+    multi_docs = grouped.where((F.size("w") == F.col("k") - 1) & (F.size(starts) > 0)).select("phrase_key", doc)
+    return single_docs.unionByName(multi_docs)
 
 
 def term_documents(phrases: DataFrame, postings: DataFrame, doc: str = "doc_name") -> DataFrame:

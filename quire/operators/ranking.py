@@ -31,8 +31,16 @@ def ranked(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], n
     """
     group = list(group)
     order_cols = _cols(order)
-    keyed = df.repartitionByRange(*[F.col(g) for g in group], *order_cols).withColumn(
-        "_pid", F.spark_partition_id()
+    # The partition id must be computed once: a range exchange evaluated twice may
+    # sample different bounds. The checkpoint (in the shared checkpoint folder)
+    # fixes the partitioned rows for both uses and survives executor loss.
+    from quire.session import ensure_local_checkpoint_dir
+
+    ensure_local_checkpoint_dir(df.sparkSession)
+    keyed = (
+        df.repartitionByRange(*[F.col(g) for g in group], *order_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
     )
     local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order_cols)))
     counts = keyed.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))

@@ -87,7 +87,7 @@ class SearchIndex:
     # --- matching ---------------------------------------------------------------
     def clause_matches(self, clauses: DataFrame, key: Sequence[str]) -> DataFrame:
         phrases = matching.distinct_phrases(clauses)
-        docs = matching.phrase_documents(phrases, self.postings, self.doc)
+        docs = matching.phrase_documents(phrases, self.postings, self.doc, self.term_stats)
         return matching.clause_matches(clauses, docs, key, self.doc)
 
     def matches(self, clauses: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -26,4 +26,4 @@ def validate_files(files: DataFrame) -> DataFrame:
         ("size_mismatch", F.col("size_bytes") != F.octet_length(content)),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks]), lambda x: x.isNotNull())
-    return files.select("doc_name", F.array_sort(reasons).alias("reasons")).where(F.size("reasons") > 0)
+    return files.select("doc_name", F.sort_array(reasons).alias("reasons")).where(F.size("reasons") > 0)
