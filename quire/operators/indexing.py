@@ -70,11 +70,21 @@ def with_document_postings(docs: DataFrame, doc: str = "doc_name", out: str = "p
     )
 
 
+def spread(docs: DataFrame, doc: str) -> DataFrame:
+    """Hash-partition a corpus read in fewer partitions than the cluster has cores (a
+    file with one row group, say) by document, so tokenizing uses every core and the
+    postings come out partitioned by document -- later per-document groupings then
+    need no shuffle. Corpora already split finer are left alone."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores, doc) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def build_postings(docs: DataFrame, doc: str = "doc_name") -> DataFrame:
     """Positional postings: one row per (term, doc) that occurs.
 
     ``term, doc, positions array<int> (ascending, distinct), tf int``.
     """
+    docs = spread(docs, doc)
     # inline_outer: a plain inline makes the optimizer infer a size filter on the
     # array and push it below the projections, which would build every array twice.
     return (

@@ -31,10 +31,20 @@ def _phrase_words(phrases: DataFrame) -> DataFrame:
 
 def postings_of_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings of the terms listed in ``terms`` (one column ``term``)."""
-    wanted = terms.select("term").distinct()
+    wanted = sized_broadcast(terms.select("term").distinct())
     return postings.join(wanted, "term", "left_semi")
 
 
+# Query-side tables up to this many rows are broadcast to the postings; larger ones
+# (the distinct phrases of a very large log, say) are joined by shuffling instead.
+BROADCAST_QUERY_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, limit: int = BROADCAST_QUERY_ROWS) -> DataFrame:
+    """Broadcast a query-side table only when counting it proves it small."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def phrase_documents(
     phrases: DataFrame, postings: DataFrame, doc: str = "doc_name", term_stats: DataFrame | None = None
 ) -> DataFrame:

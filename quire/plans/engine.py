@@ -199,9 +199,9 @@ class SearchIndex:
 
     # --- storage ----------------------------------------------------------------
     def save(self, path: str) -> None:
-        """Publish postings (range-partitioned and sorted by term, so a term lookup
-        skips unrelated row groups), term statistics and document lengths."""
-        p = self.postings.repartitionByRange("term").sortWithinPartitions("term", self.doc)
+        """Publish postings (each file sorted by term, so a term lookup skips unrelated
+        row groups), term statistics and document lengths."""
+        p = self.postings.sortWithinPartitions("term", self.doc)
         tables.publish(p, f"{path}/postings")
         tables.publish(self.term_stats, f"{path}/term_stats")
         tables.publish(self.norms, f"{path}/norms")

@@ -35,6 +35,14 @@ def file_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
     return SearchIndex.from_corpus(corpus(spark, tables_dir)).persist()
 
 
+def sorted_by_term(postings: DataFrame, doc: str) -> DataFrame:
+    """Postings laid out for lookups: each file sorted by term, so Parquet row-group
+    statistics let a term filter skip everything else. Sorting within the existing
+    partitions needs no shuffle, and a term found everywhere stays spread over all
+    files instead of filling one."""
+    return postings.sortWithinPartitions("term", doc)
+
+
 def _out(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}"
 
@@ -53,9 +61,8 @@ def tokenize(spark, tables_dir):
 def build_positional_index(spark, tables_dir):
     """Build the postings and publish them as a whole; returns the published table."""
     postings = indexing.build_postings(corpus(spark, tables_dir))
-    ordered = postings.repartitionByRange("term").sortWithinPartitions("term", "doc_name")
     path = _out(spark, "positional_index")
-    tables.publish(ordered, path)
+    tables.publish(sorted_by_term(postings, "doc_name"), path)
     return tables.read_current(spark, path)
 
 
@@ -108,7 +115,7 @@ def index_from_documents_table(spark, tables_dir):
     docs = corpus_from_table(table(spark, tables_dir, "documents"), "doc_id", "text")
     postings = indexing.build_postings(docs.where(F.col("text").isNotNull()), "doc_id")
     path = _out(spark, "documents_index")
-    tables.publish(postings.repartitionByRange("term").sortWithinPartitions("term", "doc_id"), path)
+    tables.publish(sorted_by_term(postings, "doc_id"), path)
     return tables.read_current(spark, path)
 
 
