@@ -381,4 +381,106 @@ def judged_pool_coverage(spark, tables_dir):
     return evaluation.judged_pool_coverage(results, grades)
 
 
+# --- document relations and large-corpus statistics ----------------------------
+def duplicate_documents(spark, tables_dir):
+    from quire.operators.similarity import duplicate_documents as duplicates
+
+    return duplicates(corpus(spark, tables_dir))
+
+
+def feedback_search(spark, tables_dir):
+    from quire.operators.similarity import feedback_rerank
+
+    idx = file_index(spark, tables_dir)
+    qs = table(spark, tables_dir, "query_set")
+    clauses = parse_clauses(qs, ["query_id"])
+    results = idx.search(clauses, ["query_id"])
+    return feedback_rerank(results, idx.query_vector(clauses, ["query_id"]), idx.weights, ["query_id"], "doc_name",
+                           idx.doc_order())
+
+
+def approx_vocabulary_size(spark, tables_dir):
+    from quire.operators import sketches
+
+    return sketches.approx_vocabulary_size(corpus(spark, tables_dir))
+
+
+def approx_document_frequency(spark, tables_dir):
+    from quire.operators import sketches
+
+    return sketches.approx_document_frequency(corpus(spark, tables_dir))
+
+
+def approx_top_terms(spark, tables_dir):
+    from quire.operators import sketches
+
+    return sketches.approx_top_terms(corpus(spark, tables_dir))
+
+
+# --- streaming ------------------------------------------------------------------
+def _stream_run(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a streaming job (its tables and checkpoint)."""
+    import uuid
+
+    return f"{_out(spark, name)}/run-{uuid.uuid4().hex}"
+
+
+def streaming_index_updates(spark, tables_dir):
+    """Start from the folder snapshot and merge the change feed, read as a stream."""
+    from quire.streaming.feeds import table_stream
+    from quire.streaming.index_updates import start_index_updates
+
+    run = _stream_run(spark, "streaming_index_updates")
+    store = PostingsStore(spark, f"{run}/store")
+    store.create(table(spark, tables_dir, "text_files"))
+    start_index_updates(table_stream(spark, tables_dir, "file_changes"), store, f"{run}/checkpoint").awaitTermination()
+    return store.postings()
+
+
+def streaming_search(spark, tables_dir):
+    """Answer the log stream against an index built once from the folder."""
+    from quire.streaming.feeds import BatchTable, table_stream
+    from quire.streaming.search import start_search
+
+    run = _stream_run(spark, "streaming_search")
+    results, answered = BatchTable(spark, f"{run}/results"), BatchTable(spark, f"{run}/answered")
+    q = start_search(file_index(spark, tables_dir), table_stream(spark, tables_dir, "search_log"), results, answered,
+                     f"{run}/checkpoint")
+    q.awaitTermination()
+    return results.read().drop("batch_id") if results.exists() else search_log_results(spark, tables_dir).limit(0)
+
+
+def streaming_zero_result_queries(spark, tables_dir):
+    from quire.streaming.feeds import BatchTable, table_stream
+    from quire.streaming.search import failed_search_totals, start_failed_search_counts
+
+    run = _stream_run(spark, "streaming_zero_result_queries")
+    counts, answered = BatchTable(spark, f"{run}/counts"), BatchTable(spark, f"{run}/answered")
+    q = start_failed_search_counts(file_index(spark, tables_dir), table_stream(spark, tables_dir, "search_log"),
+                                   counts, answered, f"{run}/checkpoint")
+    q.awaitTermination()
+    return failed_search_totals(counts)
+
+
+def streaming_query_volume(spark, tables_dir):
+    from quire.streaming.feeds import BatchTable, table_stream
+    from quire.streaming.log_metrics import hourly_volume, start_hourly_volume
+
+    run = _stream_run(spark, "streaming_query_volume")
+    sink = BatchTable(spark, f"{run}/volume")
+    start_hourly_volume(table_stream(spark, tables_dir, "search_log"), sink, f"{run}/checkpoint").awaitTermination()
+    return hourly_volume(sink)
+
+
+def daily_top_queries(spark, tables_dir):
+    from quire.streaming import log_metrics
+    from quire.streaming.feeds import BatchTable, table_stream
+
+    run = _stream_run(spark, "daily_top_queries")
+    sink = BatchTable(spark, f"{run}/counts")
+    log_metrics.start_daily_query_counts(table_stream(spark, tables_dir, "search_log"), sink,
+                                         f"{run}/checkpoint").awaitTermination()
+    return log_metrics.daily_top_queries(sink)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

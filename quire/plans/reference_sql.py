@@ -204,14 +204,6 @@ CONSENSUS_JUDGMENTS = (
     "FROM j GROUP BY ALL) SELECT query_id, doc_name, avg(grade) AS grade, count(*) AS judges, "
     "(max(grade) - min(grade))::INTEGER AS spread FROM l GROUP BY query_id, doc_name"
 )
-CORPUS_SNAPSHOT_FROM_CHANGES = (
-    "WITH v AS (SELECT doc_name, content, modified_at AS version_at, 0 AS kind, NULL::BIGINT AS change_id, "
-    "'snapshot' AS action FROM text_files UNION ALL SELECT DISTINCT doc_name, content, changed_at, 1, change_id, "
-    "action FROM file_changes), "
-    "r AS (SELECT *, row_number() OVER (PARTITION BY doc_name ORDER BY version_at DESC, kind DESC, "
-    "change_id DESC) AS rn FROM v) "
-    "SELECT doc_name, content, version_at, change_id FROM r WHERE rn = 1 AND action <> 'delete'"
-)
 CORPUS_VALIDATION = (
     "WITH r AS (SELECT doc_name, list_sort(list_filter([CASE WHEN contains(doc_name, ': ') OR contains(doc_name, ' ; ') "
     "THEN 'bad_name' END, CASE WHEN content <> '' AND NOT regexp_matches(content, '" + TOKEN + "') THEN 'blank' END, "
@@ -221,6 +213,58 @@ CORPUS_VALIDATION = (
     "FROM text_files) SELECT doc_name, reasons FROM r WHERE len(reasons) > 0"
 )
 
+# The folder after the change feed: latest version per name wins, deletes remove.
+SNAPSHOT = (
+    "v AS (SELECT doc_name, content, modified_at AS version_at, 0 AS kind, NULL::BIGINT AS change_id, "
+    "'snapshot' AS action FROM text_files UNION ALL SELECT DISTINCT doc_name, content, changed_at, 1, change_id, "
+    "action FROM file_changes), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY doc_name ORDER BY version_at DESC, kind DESC, "
+    "change_id DESC) AS rn FROM v), "
+    "snap AS (SELECT doc_name, content, version_at, change_id FROM r WHERE rn = 1 AND action <> 'delete')"
+)
+SNAPSHOT_DOCS = (
+    SNAPSHOT + ", docs AS (SELECT doc_name, content AS text FROM snap "
+    "WHERE suffix(doc_name, '.txt') AND NOT starts_with(doc_name, '_') AND NOT starts_with(doc_name, '.'))"
+)
+CORPUS_SNAPSHOT_FROM_CHANGES = f"WITH {SNAPSHOT} SELECT doc_name, content, version_at, change_id FROM snap"
+INDEX_UPSERT_FROM_CHANGES = f"WITH {SNAPSHOT_DOCS}, {TOKS}, {POSTINGS} SELECT term, doc_name, positions, tf FROM postings"
+SEARCH_UPDATED_CORPUS = (
+    f"WITH {SNAPSHOT_DOCS}, {TOKS}, {POSTINGS}, {STATS}, {WEIGHTS}, {clauses('query_set')}, {matches()}, "
+    f"{query_vectors()}, {ranked()} SELECT query_id, doc_name, score, rank FROM rk"
+)
+TERM_STATS_AFTER_CHANGES = (
+    f"WITH {DOCS}, {TOKS}, {POSTINGS}, {STATS}, b AS (SELECT term, df, idf FROM stats) "
+    f"SELECT term, coalesce(b.df, 0)::BIGINT AS df_before, coalesce(a.df, 0)::BIGINT AS df_after, "
+    f"b.idf AS idf_before, a.idf AS idf_after FROM b FULL JOIN ("
+    f"WITH {SNAPSHOT_DOCS}, {TOKS}, {POSTINGS}, {STATS} SELECT term, df, idf FROM stats) a USING (term)"
+)
+DUPLICATE_DOCUMENTS = (
+    f"WITH {DOCS}, tl AS (SELECT doc_name, regexp_extract_all({_lower('text')}, '{TOKEN}') AS t FROM docs), "
+    "g AS (SELECT doc_name, t, count(*) OVER (PARTITION BY t) AS group_size, "
+    f"first_value(doc_name) OVER (PARTITION BY t ORDER BY {_natural_key('doc_name')}, doc_name) AS representative "
+    "FROM tl WHERE len(t) > 0) SELECT doc_name, representative, group_size::BIGINT AS group_size FROM g "
+    "WHERE group_size > 1"
+)
+APPROX_DOCUMENT_FREQUENCY = (
+    f"WITH {DOCS}, {TOKS}, {POSTINGS}, {STATS} SELECT term, df AS df_estimate, idf AS idf_estimate FROM stats"
+)
+APPROX_TOP_TERMS = (
+    f"WITH {DOCS}, {TOKS}, c AS (SELECT term, count(*) AS cf FROM toks GROUP BY term), "
+    "r AS (SELECT *, row_number() OVER (ORDER BY cf DESC, term) AS rank FROM c) "
+    "SELECT rank::INTEGER AS rank, term, cf::BIGINT AS cf_estimate FROM r WHERE rank <= 100"
+)
+STREAMING_QUERY_VOLUME = (
+    "WITH s AS (SELECT DISTINCT * FROM search_log) SELECT date_trunc('hour', issued_at) AS window_start, client, "
+    "count(*) AS searches, count(DISTINCT user_id) AS users, "
+    f"count(*) FILTER (WHERE query IS NULL OR {_strip('query')} = '') AS empty FROM s GROUP BY ALL"
+)
+DAILY_TOP_QUERIES = (
+    "WITH s AS (SELECT DISTINCT query_id, query, issued_at FROM search_log WHERE query IS NOT NULL), "
+    "c AS (SELECT CAST(issued_at AS DATE) AS day, query, count(*) AS searches FROM s GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY searches DESC, query) AS rank FROM c) "
+    "SELECT day, rank::INTEGER AS rank, query, searches FROM r WHERE rank <= 10"
+)
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -250,4 +294,14 @@ def all_sql() -> dict[str, str]:
         "consensus_judgments": CONSENSUS_JUDGMENTS,
         "corpus_snapshot_from_changes": CORPUS_SNAPSHOT_FROM_CHANGES,
         "corpus_validation": CORPUS_VALIDATION,
+        "index_upsert_from_changes": INDEX_UPSERT_FROM_CHANGES,
+        "streaming_index_updates": INDEX_UPSERT_FROM_CHANGES,
+        "search_updated_corpus": SEARCH_UPDATED_CORPUS,
+        "term_stats_after_changes": TERM_STATS_AFTER_CHANGES,
+        "duplicate_documents": DUPLICATE_DOCUMENTS,
+        "approx_document_frequency": APPROX_DOCUMENT_FREQUENCY,
+        "approx_top_terms": APPROX_TOP_TERMS,
+        "streaming_search": SEARCH_LOG_BATCH,
+        "streaming_query_volume": STREAMING_QUERY_VOLUME,
+        "daily_top_queries": DAILY_TOP_QUERIES,
     }
