@@ -417,6 +417,25 @@ def approx_top_terms(spark, tables_dir):
     return sketches.approx_top_terms(corpus(spark, tables_dir))
 
 
+def doc_clusters(spark, tables_dir, k: int = 20):
+    from quire.operators.clustering import spherical_kmeans
+
+    idx = file_index(spark, tables_dir)
+    return spherical_kmeans(idx.weights, k, "doc_name")
+
+
+def learned_reranker(spark, tables_dir):
+    """Held-out rankings of the benchmark queries by a model fitted to consensus grades."""
+    from quire.operators import reranking
+
+    idx = file_index(spark, tables_dir)
+    clauses = parse_clauses(table(spark, tables_dir, "query_set"), ["query_id"])
+    results = idx.search(clauses, ["query_id"])
+    feats = reranking.match_features(results, idx.query_vector(clauses, ["query_id"]), idx.weights)
+    grades = consensus_judgments(spark, tables_dir)
+    return reranking.cross_fitted_rerank(feats, grades, idx.doc_order())
+
+
 # --- streaming ------------------------------------------------------------------
 def _stream_run(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a streaming job (its tables and checkpoint)."""
