@@ -70,21 +70,32 @@ def phrase_documents(
     anchor = rated.groupBy("phrase_key").agg(
         F.min(F.struct("df", "offset", "term")).alias("a"), F.first("k").alias("k")
     ).select("phrase_key", "k", F.col("a.offset").alias("a_offset"), F.col("a.term").alias("term"))
-    candidates = postings.select("term", doc, F.col("positions").alias("a_positions")).join(anchor, "term").drop("term")
+    # Phase 1, narrow rows: documents of the rarest word that also hold every other word.
+    candidates = postings.select("term", doc).join(anchor, "term").select("phrase_key", doc, "k")
     others = rated.join(anchor.select("phrase_key", "a_offset"), "phrase_key").where(
         F.col("offset") != F.col("a_offset")
     ).select("phrase_key", "offset", "term")
-    needed = candidates.select("phrase_key", doc).join(others, "phrase_key")
-    found = needed.join(postings.select("term", doc, "positions"), ["term", doc])
+    present = postings.select("term", doc)
+    complete = (
+        candidates.join(others, "phrase_key")
+        .join(present, ["term", doc], "left_semi")
+        .groupBy("phrase_key", doc)
+        .agg(F.count(F.lit(1)).alias("found"))
+        .join(candidates, ["phrase_key", doc])
+        .where(F.col("found") == F.col("k") - 1)
+        .select("phrase_key", doc, "k")
+    )
+    # Phase 2: position arrays of every word, for complete candidates only.
+    all_words = rated.select("phrase_key", "offset", "term")
+    found = complete.join(all_words, "phrase_key").join(postings.select("term", doc, "positions"), ["term", doc])
     grouped = found.groupBy("phrase_key", doc).agg(
-        F.collect_list(F.struct("offset", "positions")).alias("w")
-    ).join(candidates, ["phrase_key", doc])
-    starts = F.aggregate(
-        F.col("w"),
-        F.transform("a_positions", lambda p: p - F.col("a_offset")),
-        lambda acc, x: F.array_intersect(acc, F.transform(x["positions"], lambda p: p - x["offset"])),
+        F.first("k").alias("k"), F.collect_list(F.struct("offset", "positions")).alias("w")
+    )
+    shifted = grouped.select(
+        "phrase_key", doc, "k", F.transform("w", lambda x: F.transform(x["positions"], lambda p: p - x["offset"])).alias("s")
     )
-    multi_docs = grouped.where((F.size("w") == F.col("k") - 1) & (F.size(starts) > 0)).select("phrase_key", doc)
+    starts = F.aggregate(F.slice("s", 2, 1 << 30), F.element_at("s", 1), lambda acc, x: F.array_intersect(acc, x))
+    multi_docs = shifted.where((F.size("s") == F.col("k")) & (F.size(starts) > 0)).select("phrase_key", doc)
     return single_docs.unionByName(multi_docs)
 
 
