@@ -265,6 +265,88 @@ DAILY_TOP_QUERIES = (
     "SELECT day, rank::INTEGER AS rank, query, searches FROM r WHERE rank <= 10"
 )
 
+ZERO_RESULT_QUERIES = (
+    f"WITH {DOCS}, {TOKS}, {POSTINGS}, {STATS}, {SEARCHES}, "
+    "c AS (SELECT query, count(*) AS searches FROM searches WHERE query IS NOT NULL GROUP BY query), "
+    f"{clauses('c', 'query')}, {matches('query')}, "
+    "f AS (SELECT query, max(CASE WHEN NOT negated THEN 1 ELSE 0 END) AS any_inc, "
+    "max(CASE WHEN NOT negated AND len(terms) = 0 THEN 1 ELSE 0 END) AS inc_empty FROM clauses GROUP BY query), "
+    "unk AS (SELECT DISTINCT query, 1 AS u FROM (SELECT query, unnest(terms) AS term FROM clauses WHERE NOT negated) x "
+    "WHERE term NOT IN (SELECT term FROM stats)), "
+    "na AS (SELECT query, count(*) AS n_and FROM band GROUP BY query), "
+    "nf AS (SELECT query, count(*) AS n_final FROM bnot GROUP BY query) "
+    "SELECT query, searches, CASE WHEN coalesce(any_inc, 0) = 0 THEN 'no_included' WHEN inc_empty = 1 "
+    "THEN 'empty_clause' WHEN u = 1 THEN 'unknown_term' WHEN n_and IS NULL THEN 'no_match' ELSE 'all_excluded' END "
+    "AS reason FROM c LEFT JOIN f USING (query) LEFT JOIN unk USING (query) LEFT JOIN na USING (query) "
+    "LEFT JOIN nf USING (query) WHERE n_final IS NULL"
+)
+QUERY_TERM_COVERAGE = (
+    f"WITH {DOCS}, {TOKS}, {POSTINGS}, {STATS}, {SEARCHES}, {clauses('searches')}, "
+    "t AS (SELECT DISTINCT query_id, unnest(terms) AS term FROM clauses) "
+    "SELECT term, count(*)::BIGINT AS searches, coalesce(any_value(s.df), 0)::BIGINT AS df, "
+    "coalesce(any_value(s.df), 0) > 0 AS known FROM t LEFT JOIN stats s USING (term) GROUP BY term"
+)
+SEARCH_LOG_AUDIT = (
+    f"WITH {SEARCHES}, {clauses('searches')}, "
+    "f AS (SELECT query_id, count(*) AS clauses, max(CASE WHEN NOT negated AND len(terms) > 0 THEN 1 ELSE 0 END) "
+    "AS inc_terms, max(CASE WHEN len(terms) = 0 THEN 1 ELSE 0 END) AS any_empty FROM clauses GROUP BY query_id), "
+    "a AS (SELECT s.*, floor((epoch_us(arrived_at) - epoch_us(issued_at)) / 1000000)::BIGINT AS lag_seconds "
+    "FROM searches s) SELECT query_id, query, issued_at, copies::INTEGER AS copies, lag_seconds, "
+    "lag_seconds > 3600 AS late, coalesce(clauses, 0)::INTEGER AS clauses, query IS NULL AS null_query, "
+    "coalesce(inc_terms, 0) = 0 AS no_included, coalesce(any_empty, 0) = 1 AS empty_clause "
+    "FROM a LEFT JOIN f USING (query_id)"
+)
+CHANGE_FEED_AUDIT = (
+    "WITH d AS (SELECT change_id, any_value(doc_name) AS doc_name, any_value(action) AS action, "
+    "any_value(changed_at) AS changed_at, any_value(arrived_at) AS arrived_at, count(*) AS copies "
+    "FROM file_changes GROUP BY change_id), "
+    "cl AS (SELECT doc_name, changed_at, count(*) AS same FROM d GROUP BY ALL), "
+    "fp AS (SELECT doc_name, min(changed_at) AS first_put FROM d WHERE action = 'put' GROUP BY doc_name) "
+    "SELECT d.change_id, d.doc_name, copies::INTEGER AS copies, "
+    "floor((epoch_us(arrived_at) - epoch_us(d.changed_at)) / 1000000)::BIGINT AS lag_seconds, "
+    "floor((epoch_us(arrived_at) - epoch_us(d.changed_at)) / 1000000) > 3600 AS late, same > 1 AS clash, "
+    "(action = 'delete' AND d.doc_name NOT IN (SELECT doc_name FROM text_files) "
+    "AND (first_put IS NULL OR first_put > d.changed_at)) AS unknown_delete, "
+    "NOT (suffix(d.doc_name, '.txt') AND NOT starts_with(d.doc_name, '_') AND NOT starts_with(d.doc_name, '.')) "
+    "AS not_document FROM d JOIN cl USING (doc_name, changed_at) LEFT JOIN fp USING (doc_name)"
+)
+DOCUMENT_VERSIONS = (
+    "WITH c AS (SELECT DISTINCT * FROM file_changes), "
+    "v AS (SELECT doc_name, content, modified_at AS version_at, 0 AS kind, NULL::BIGINT AS change_id, "
+    "'snapshot' AS action FROM text_files UNION ALL SELECT doc_name, content, changed_at, 1, change_id, action FROM c), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY doc_name ORDER BY version_at, kind, change_id) AS version, "
+    "count(*) OVER (PARTITION BY doc_name) AS versions FROM v) "
+    "SELECT doc_name, version::INTEGER AS version, action, change_id, version_at, "
+    f"CASE WHEN action = 'delete' THEN NULL ELSE len(regexp_extract_all({_lower('content')}, '{TOKEN}')) END::BIGINT "
+    "AS tokens, version = versions AS current FROM r"
+)
+EXPLAIN_SCORES = (
+    f"WITH {INDEX}, {clauses('query_set')}, {matches()}, {query_vectors()}, "
+    "p AS (SELECT m.query_id, q.term, m.doc_name, q.tf AS q_tf, q.log_tf AS q_log_tf, q.idf AS q_idf, "
+    "q.tf_idf AS q_tf_idf, q.normalized AS q_normalized, coalesce(nw.normalized, 0) AS d_normalized, "
+    "q.normalized * coalesce(nw.normalized, 0) AS product FROM bnot m JOIN qvec q USING (query_id) "
+    "LEFT JOIN nw ON nw.term = q.term AND nw.doc_name = m.doc_name) "
+    "SELECT * FROM p UNION ALL SELECT query_id, NULL, doc_name, NULL, NULL, NULL, NULL, NULL, NULL, sum(product) "
+    "FROM p GROUP BY query_id, doc_name"
+)
+LOADED = (
+    f"lv AS (SELECT {_strip('value')} AS v FROM index_lines), "
+    "lk AS (SELECT v[2:length(v) - 1] AS inside FROM lv WHERE starts_with(v, '<') AND suffix(v, '>') "
+    "AND length(v) >= 2), "
+    "lt AS (SELECT inside[1:strpos(inside, ' : ') - 1] AS term, inside[strpos(inside, ' : ') + 3:] AS body "
+    "FROM lk WHERE contains(inside, ' : ')), "
+    "le AS (SELECT term, string_split(unnest(string_split(body, ' ; ')), ': ') AS e FROM lt), "
+    "lp AS (SELECT term, e[1] AS doc_name, unnest(string_split(e[2], ', '))::INTEGER AS pos FROM le WHERE len(e) = 2), "
+    "postings AS (SELECT term, doc_name, list_sort(list(DISTINCT pos)) AS positions, "
+    "count(DISTINCT pos)::INTEGER AS tf FROM lp GROUP BY term, doc_name)"
+)
+LOAD_INDEX_TEXT = f"WITH {LOADED} SELECT term, doc_name, positions, tf FROM postings"
+LOADED_INDEX_WEIGHTS = f"WITH {LOADED}, {STATS}, {WEIGHTS} SELECT term, doc_name, tf, log_tf, idf, tf_idf, normalized FROM nw"
+SEARCH_LOADED_INDEX = (
+    f"WITH {LOADED}, {STATS}, {WEIGHTS}, toks AS (SELECT term, doc_name, unnest(positions) AS pos FROM postings), "
+    f"{clauses('query_set')}, {matches()}, {query_vectors()}, {ranked()} SELECT query_id, doc_name, score, rank FROM rk"
+)
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -304,4 +386,13 @@ def all_sql() -> dict[str, str]:
         "streaming_search": SEARCH_LOG_BATCH,
         "streaming_query_volume": STREAMING_QUERY_VOLUME,
         "daily_top_queries": DAILY_TOP_QUERIES,
+        "zero_result_queries": ZERO_RESULT_QUERIES,
+        "query_term_coverage": QUERY_TERM_COVERAGE,
+        "search_log_audit": SEARCH_LOG_AUDIT,
+        "change_feed_audit": CHANGE_FEED_AUDIT,
+        "document_versions": DOCUMENT_VERSIONS,
+        "explain_scores": EXPLAIN_SCORES,
+        "load_index_text": LOAD_INDEX_TEXT,
+        "loaded_index_weights": LOADED_INDEX_WEIGHTS,
+        "search_loaded_index": SEARCH_LOADED_INDEX,
     }
