@@ -347,6 +347,90 @@ SEARCH_LOADED_INDEX = (
     f"{clauses('query_set')}, {matches()}, {query_vectors()}, {ranked()} SELECT query_id, doc_name, score, rank FROM rk"
 )
 
+INDEX_FROM_DOCUMENTS_TABLE = (
+    "WITH docs AS (SELECT doc_id AS doc_name, text FROM documents WHERE text IS NOT NULL), "
+    f"{TOKS}, {POSTINGS} SELECT term, doc_name AS doc_id, positions, tf FROM postings"
+)
+
+
+def _lines(postings_ctes: str) -> str:
+    return (
+        f"WITH {postings_ctes}, e AS (SELECT term, doc_name, doc_name || ': ' || array_to_string(positions, ', ') "
+        "AS entry FROM postings WHERE NOT contains(doc_name, ': ') AND NOT contains(doc_name, ' ; ')) "
+        "SELECT term, '<' || term || ' : ' || string_agg(entry, ' ; ' ORDER BY doc_name) || '>' AS line "
+        "FROM e GROUP BY term"
+    )
+
+
+EXPORT_INDEX_TEXT = _lines(f"{DOCS}, {TOKS}, {POSTINGS}")
+COMPACT_INDEX_TEXT = _lines(LOADED)
+INDEX_TEXT_AUDIT = (
+    f"WITH lv AS (SELECT line_id, shard, line_no, {_strip('value')} AS v FROM index_lines), "
+    "s AS (SELECT *, CASE WHEN v = '' THEN 'empty' WHEN NOT (starts_with(v, '<') AND suffix(v, '>') "
+    "AND length(v) >= 2) THEN 'no_brackets' WHEN NOT contains(v[2:length(v) - 1], ' : ') THEN 'no_separator' "
+    "ELSE 'ok' END AS status FROM lv), "
+    "ok AS (SELECT line_id, v[2:length(v) - 1] AS inside FROM s WHERE status = 'ok'), "
+    "parts AS (SELECT line_id, inside[1:strpos(inside, ' : ') - 1] AS term, "
+    "string_split(inside[strpos(inside, ' : ') + 3:], ' ; ') AS es FROM ok), "
+    "m AS (SELECT line_id, term, len(es) AS entries, "
+    "len(list_filter(es, lambda e: len(string_split(e, ': ')) <> 2)) AS bad, "
+    "list_transform(list_filter(es, lambda e: len(string_split(e, ': ')) = 2), "
+    "lambda e: list_transform(string_split(string_split(e, ': ')[2], ', '), lambda x: x::INTEGER)) AS kp FROM parts) "
+    "SELECT s.line_id, shard, line_no, status, term, coalesce(entries, 0)::INTEGER AS entries, "
+    "coalesce(bad, 0)::INTEGER AS bad_entries, "
+    "coalesce(len(list_filter(kp, lambda p: p <> list_sort(list_distinct(p)))) > 0, false) AS unsorted, "
+    "CASE WHEN status = 'ok' THEN count(*) OVER (PARTITION BY status, v) > 1 ELSE false END AS repeated "
+    "FROM s LEFT JOIN m USING (line_id)"
+)
+SEARCH_ONE = (
+    f"WITH {INDEX}, {SEARCHES}, tq AS (SELECT query FROM searches WHERE query IS NOT NULL GROUP BY query "
+    "ORDER BY count(*) DESC, query LIMIT 1), src AS (SELECT 0::BIGINT AS query_id, query FROM tq), "
+    f"{clauses('src')}, {matches()}, {query_vectors()}, {ranked()} SELECT doc_name, score, rank FROM rk"
+)
+_GRADED = (
+    "cons AS (SELECT query_id, doc_name, avg(grade) AS grade FROM (SELECT query_id, doc_name, judge_id, "
+    "arg_max(grade, (judged_at, judgment_id)) AS grade FROM (SELECT DISTINCT * FROM judgments WHERE grade IS NOT NULL) "
+    "GROUP BY ALL) GROUP BY ALL), "
+    "consq AS (SELECT * FROM cons WHERE query_id IN (SELECT query_id FROM query_set)), "
+    "top10 AS (SELECT rk.query_id, rk.doc_name, rk.rank, c.grade FROM rk LEFT JOIN consq c USING (query_id, doc_name) "
+    "WHERE rk.rank <= 10)"
+)
+_RANKED_QUERY_SET = f"{INDEX}, {clauses('query_set')}, {matches()}, {query_vectors()}, {ranked()}"
+RANKING_EVALUATION = (
+    f"WITH {_RANKED_QUERY_SET}, {_GRADED}, "
+    "dcg AS (SELECT query_id, sum(coalesce(grade, 0) / log2(rank + 1)) AS dcg, count(*) FILTER (WHERE grade >= 2) "
+    "AS rel FROM top10 GROUP BY query_id), "
+    "ideal AS (SELECT query_id, sum(grade / log2(r + 1)) AS ideal FROM (SELECT query_id, grade, row_number() OVER "
+    "(PARTITION BY query_id ORDER BY grade DESC, doc_name) AS r FROM consq) WHERE r <= 10 GROUP BY query_id), "
+    "jd AS (SELECT query_id, count(*) AS judged FROM consq GROUP BY query_id), "
+    "mt AS (SELECT query_id, count(*) AS matches FROM rk GROUP BY query_id) "
+    "SELECT query_id, coalesce(matches, 0)::BIGINT AS matches, judged::BIGINT AS judged, "
+    "coalesce(rel, 0) / 10.0 AS precision_10, CASE WHEN ideal > 0 THEN coalesce(dcg, 0) / ideal ELSE 0 END AS ndcg_10 "
+    "FROM jd LEFT JOIN mt USING (query_id) LEFT JOIN dcg USING (query_id) LEFT JOIN ideal USING (query_id)"
+)
+JUDGED_POOL_COVERAGE = (
+    f"WITH {_RANKED_QUERY_SET}, {_GRADED} SELECT query_id, count(*)::INTEGER AS top, "
+    "count(grade)::INTEGER AS judged_top, coalesce(list(doc_name ORDER BY rank) FILTER (WHERE grade IS NULL), []) "
+    "AS unjudged_names FROM top10 GROUP BY query_id"
+)
+STREAMING_ZERO_RESULT_QUERIES = (
+    f"WITH {DOCS}, {TOKS}, {POSTINGS}, {STATS}, {SEARCHES}, "
+    "c AS (SELECT query, count(*) AS searches FROM searches WHERE query IS NOT NULL GROUP BY query), "
+    f"{clauses('c', 'query')}, {matches('query')}, "
+    "f AS (SELECT query, max(CASE WHEN NOT negated THEN 1 ELSE 0 END) AS any_inc, "
+    "max(CASE WHEN NOT negated AND len(terms) = 0 THEN 1 ELSE 0 END) AS inc_empty FROM clauses GROUP BY query), "
+    "unk AS (SELECT DISTINCT query, 1 AS u FROM (SELECT query, unnest(terms) AS term FROM clauses WHERE NOT negated) x "
+    "WHERE term NOT IN (SELECT term FROM stats)), "
+    "na AS (SELECT query, count(*) AS n_and FROM band GROUP BY query), "
+    "nf AS (SELECT query, count(*) AS n_final FROM bnot GROUP BY query), "
+    "r AS (SELECT query, CASE WHEN coalesce(any_inc, 0) = 0 THEN 'no_included' WHEN inc_empty = 1 "
+    "THEN 'empty_clause' WHEN u = 1 THEN 'unknown_term' WHEN n_and IS NULL THEN 'no_match' ELSE 'all_excluded' END "
+    "AS reason FROM c LEFT JOIN f USING (query) LEFT JOIN unk USING (query) LEFT JOIN na USING (query) "
+    "LEFT JOIN nf USING (query) WHERE n_final IS NULL) "
+    "SELECT CAST(s.issued_at AS DATE) AS day, reason, count(*) AS searches FROM searches s JOIN r USING (query) "
+    "GROUP BY ALL"
+)
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -395,4 +479,12 @@ def all_sql() -> dict[str, str]:
         "load_index_text": LOAD_INDEX_TEXT,
         "loaded_index_weights": LOADED_INDEX_WEIGHTS,
         "search_loaded_index": SEARCH_LOADED_INDEX,
+        "index_from_documents_table": INDEX_FROM_DOCUMENTS_TABLE,
+        "export_index_text": EXPORT_INDEX_TEXT,
+        "compact_index_text": COMPACT_INDEX_TEXT,
+        "index_text_audit": INDEX_TEXT_AUDIT,
+        "search_one": SEARCH_ONE,
+        "ranking_evaluation": RANKING_EVALUATION,
+        "judged_pool_coverage": JUDGED_POOL_COVERAGE,
+        "streaming_zero_result_queries": STREAMING_ZERO_RESULT_QUERIES,
     }
