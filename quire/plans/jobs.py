@@ -80,8 +80,8 @@ def export_index_text(spark, tables_dir, single_file: bool = False):
     postings = indexing.build_postings(corpus(spark, tables_dir)).persist()
     lines = index_text.format_lines(postings)
     base = _out(spark, "index_text")
-    index_text.write_lines(lines, f"{base}/lines", single_file=single_file)
-    index_text.rejected_names(postings).write.mode("overwrite").parquet(f"{base}/rejected_names")
+    tables.publish(index_text.ordered_lines(lines, single_file), f"{base}/lines", fmt="text")
+    tables.publish(index_text.rejected_names(postings), f"{base}/rejected_names")
     return lines
 
 
@@ -97,7 +97,7 @@ def compact_index_text(spark, tables_dir):
     """Merge the shards into one clean index text, written in term order."""
     postings = index_text.load_postings(table(spark, tables_dir, "index_lines"))
     lines = index_text.format_lines(postings)
-    index_text.write_lines(lines, _out(spark, "compact_index_text"), single_file=True)
+    tables.publish(index_text.ordered_lines(lines, single_file=True), _out(spark, "compact_index_text"), fmt="text")
     return lines
 
 
@@ -107,7 +107,7 @@ def corpus_validation(spark, tables_dir):
     from quire.sources.validation import validate_files
 
     report = validate_files(files)
-    report.write.mode("overwrite").parquet(_out(spark, "quarantine"))
+    tables.publish(report, _out(spark, "quarantine"))
     return report
 
 
@@ -328,7 +328,7 @@ def document_versions(spark, tables_dir):
 
 def change_feed_audit(spark, tables_dir):
     audit = ch.change_feed_audit(table(spark, tables_dir, "text_files"), table(spark, tables_dir, "file_changes"))
-    ch.flagged_changes(audit).write.mode("overwrite").parquet(_out(spark, "change_quarantine"))
+    tables.publish(ch.flagged_changes(audit), _out(spark, "change_quarantine"))
     return audit
 
 
@@ -353,7 +353,7 @@ def term_stats_after_changes(spark, tables_dir):
 
 def index_upsert_from_changes(spark, tables_dir):
     """Build the stored postings from the snapshot, then merge the change feed into them."""
-    store = PostingsStore(spark, _out(spark, "upserted_index"))
+    store = PostingsStore(spark, _stream_run(spark, "upserted_index"))
     store.create(table(spark, tables_dir, "text_files"))
     store.merge(table(spark, tables_dir, "file_changes"))
     return store.postings()

@@ -1,79 +1,94 @@
 """Publish a table as a whole: readers see the previous build or the new one, never a mix.
 
-Each build is written to its own folder ``<table>/build-<id>``; only when that write
-has finished is the small pointer file ``<table>/_CURRENT`` replaced to name it.
-A run stopped midway leaves the pointer, and so the earlier build, untouched.
-Paths go through Hadoop's FileSystem API, so the same code works on local disk,
-HDFS or an object store. Earlier build folders are left in place for readers that
-still hold them; removing them is a retention decision for the table's owner.
+Each build is written to its own folder ``<table>/build-<stamp>``; only when that
+write has finished is a new pointer file ``<table>/_CURRENT-<stamp>`` created naming
+it. Readers follow the newest pointer, so a run stopped midway leaves the earlier
+build current. Nothing is overwritten or removed: earlier builds stay for readers
+that still hold them, and retiring them is a retention decision for the table's
+owner. Paths go through Hadoop's FileSystem API, so the same code works on local
+disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+POINTER_PREFIX = "_CURRENT-"
 
 
-def _fs(spark: SparkSession, path: str):
+def _stamp() -> str:
+    """A name component that sorts in creation order."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text_file(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small file: to a fresh side file first, then rename over the target."""
-    jvm = spark.sparkContext._jvm
-    fs, target = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def write_small_file(spark: SparkSession, path: str, content: str) -> bool:
+    """Create a small file; returns False when it already exists (it is never replaced)."""
+    fs, p = hadoop_fs(spark, path)
+    if fs.exists(p):
+        return False
+    out = fs.create(p, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise RuntimeError(f"could not publish {path}")
+    return True
 
 
-def _read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
         stream.close()
     return None if line is None else str(line).strip()
 
 
-def publish(df: DataFrame, table_path: str, fmt: str = "parquet", build_id: str | None = None,
-            **write_options) -> str:
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the entries of ``folder`` starting with ``prefix`` (empty when it does not exist)."""
+    fs, p = hadoop_fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if str(s.getPath().getName()).startswith(prefix))
+
+
+def publish(df: DataFrame, table_path: str, fmt: str = "parquet", **write_options) -> str:
     """Write ``df`` as a new build of the table at ``table_path`` and make it current.
 
     Returns the folder of the new build.
     """
     spark = df.sparkSession
-    build = build_id or uuid.uuid4().hex
-    folder = f"{table_path.rstrip('/')}/build-{build}"
-    writer = df.write.mode("overwrite").format(fmt)
+    root = table_path.rstrip("/")
+    stamp = _stamp()
+    folder = f"{root}/build-{stamp}"
+    writer = df.write.mode("errorifexists").format(fmt)
     for k, v in write_options.items():
         writer = writer.option(k, v)
     writer.save(folder)
-    _write_text_file(spark, f"{table_path.rstrip('/')}/{POINTER}", folder.rsplit("/", 1)[1])
+    write_small_file(spark, f"{root}/{POINTER_PREFIX}{stamp}", f"build-{stamp}")
     return folder
 
 
 def current_build(spark: SparkSession, table_path: str) -> str | None:
     """Folder of the current build, or None when nothing was published yet."""
-    name = _read_text_file(spark, f"{table_path.rstrip('/')}/{POINTER}")
-    return None if not name else f"{table_path.rstrip('/')}/{name}"
+    root = table_path.rstrip("/")
+    pointers = list_names(spark, root, POINTER_PREFIX)
+    if not pointers:
+        return None
+    name = read_small_file(spark, f"{root}/{pointers[-1]}")
+    return None if not name else f"{root}/{name}"
 
 
 def read_current(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame:

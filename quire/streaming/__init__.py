@@ -1,5 +1,5 @@
 """Structured Streaming jobs: index maintenance from the change feed and search-log
-monitoring. Every job writes through ``foreachBatch`` into tables whose rows are
-keyed by micro-batch id, so a batch replayed after a restart overwrites exactly
-what it wrote before; together with the checkpointed source offsets this makes
-each job's effect exactly-once across restarts."""
+monitoring. Every job writes through ``foreachBatch`` into tables that commit each
+micro-batch once, so a batch replayed after a restart adds nothing; together with
+the checkpointed source offsets this makes each job's effect exactly-once across
+restarts."""

@@ -93,7 +93,7 @@ def test_reranker_ranks_every_match_held_out(spark, small_tables):
 
 
 def test_merge_is_idempotent_and_equals_rebuild(spark, odd_tables, tmp_path):
-    store = PostingsStore(spark, str(tmp_path / "store"), buckets=8)
+    store = PostingsStore(spark, str(tmp_path / "store"))
     store.create(jobs.table(spark, odd_tables, "text_files"))
     changes = jobs.table(spark, odd_tables, "file_changes")
     store.merge(changes)
@@ -115,7 +115,7 @@ def test_stream_restart_gives_batch_result(spark, odd_tables, tmp_path):
     changes.orderBy("arrived_at", "change_id").repartitionByRange(4, "arrived_at").write.parquet(
         str(feed_dir / "file_changes.parquet")
     )
-    store = PostingsStore(spark, str(tmp_path / "store"), buckets=8)
+    store = PostingsStore(spark, str(tmp_path / "store"))
     store.create(jobs.table(spark, odd_tables, "text_files"))
     ckpt = str(tmp_path / "ckpt")
     q = start_index_updates(table_stream(spark, str(feed_dir), "file_changes", max_files_per_trigger=1), store, ckpt)
