@@ -158,11 +158,15 @@ class SearchIndex:
         q = spark.createDataFrame([(0, query)], "query_id bigint, query string")
         clauses = parse_clauses(q, ["query_id"]).persist()
         terms = sorted({t for r in clauses.select("terms").collect() for t in r.terms})
-        narrowed = SearchIndex(self.postings.where(F.col("term").isin(terms)), self.doc)
+        narrowed = SearchIndex(self.postings_for(terms), self.doc)
         narrowed.__dict__["term_stats"] = self.term_stats
         narrowed.__dict__["norms"] = self.norms
         return narrowed.search(clauses, ["query_id"]).select(self.doc, "score", "rank")
 
+    def postings_for(self, terms: list[str]) -> DataFrame:
+        """Postings of a short literal list of terms, as a filter the Parquet scan can use."""
+        return self.postings.where(F.col("term").isin(terms))
+
     def explain(self, clauses: DataFrame, key: Sequence[str]) -> DataFrame:
         """The product table: per query term and matched document the query-side weights,
         the document's normalized weight and their product; plus one total row per
