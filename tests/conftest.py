@@ -37,7 +37,7 @@ def odd_tables(data_dir) -> str:
     return str(odd)
 
 
-# The ten one-line sample documents of the original project (files 2 and 6 end in a space).
+# A ten-document sample corpus of one line each (files 2 and 6 end in a space).
 SAMPLE = [
     ("1.txt", "antony brutus caeser cleopatra mercy worser"),
     ("2.txt", "antony brutus caeser calpurnia "),

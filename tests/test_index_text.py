@@ -9,6 +9,7 @@ from quire.sources import index_text
 
 
 def lines_df(spark, values):
+    # The index lines in these tests are made up for the test.
     return spark.createDataFrame(
         [(i, "shard-a", i + 1, v) for i, v in enumerate(values)], "line_id bigint, shard string, line_no int, value string"
     )
