@@ -431,6 +431,27 @@ STREAMING_ZERO_RESULT_QUERIES = (
     "GROUP BY ALL"
 )
 
+SEARCH_DOCUMENTS_TABLE = (
+    "WITH docs AS (SELECT doc_id AS doc_name, text FROM documents WHERE text IS NOT NULL), "
+    f"{TOKS}, {POSTINGS}, {STATS}, {WEIGHTS}, {clauses('query_set')}, {matches()}, {query_vectors()}, "
+    "sc AS (SELECT m.query_id, m.doc_name, sum(q.normalized * coalesce(nw.normalized, 0)) AS score "
+    "FROM bnot m JOIN qvec q USING (query_id) LEFT JOIN nw ON nw.term = q.term AND nw.doc_name = m.doc_name "
+    "GROUP BY ALL), "
+    "rk AS (SELECT query_id, doc_name, score, (row_number() OVER (PARTITION BY query_id "
+    "ORDER BY round(score, 9) DESC, doc_name))::INTEGER AS rank FROM sc) "
+    "SELECT query_id, doc_name AS doc_id, score, rank FROM rk"
+)
+TERM_DOC_MATRIX = (
+    f"WITH {DOCS}, {TOKS}, {POSTINGS}, {STATS}, d AS (SELECT DISTINCT doc_name FROM postings), "
+    "cat AS (SELECT doc_name, 'd' || replace(doc_name, '.txt', '') AS label, "
+    f"row_number() OVER (ORDER BY {_natural_key('doc_name')}, doc_name) AS sort_rank FROM d), "
+    "ch AS (SELECT * FROM cat WHERE sort_rank <= 10), "
+    "lab AS (SELECT coalesce(list(label ORDER BY sort_rank), []) AS labels FROM ch), "
+    "cl AS (SELECT s.term, list(coalesce(p.tf, 0)::DOUBLE ORDER BY ch.sort_rank) AS cells FROM stats s "
+    "CROSS JOIN ch LEFT JOIN postings p ON p.term = s.term AND p.doc_name = ch.doc_name GROUP BY s.term) "
+    "SELECT cl.term, lab.labels, cl.cells FROM cl, lab"
+)
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -487,4 +508,6 @@ def all_sql() -> dict[str, str]:
         "ranking_evaluation": RANKING_EVALUATION,
         "judged_pool_coverage": JUDGED_POOL_COVERAGE,
         "streaming_zero_result_queries": STREAMING_ZERO_RESULT_QUERIES,
+        "search_documents_table": SEARCH_DOCUMENTS_TABLE,
+        "term_doc_matrix": TERM_DOC_MATRIX,
     }
