@@ -24,14 +24,17 @@ from quire.sources.postings_store import PostingsStore
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of the folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of the folder's file table (``doc_name, text``)."""
     return corpus_from_files(table(spark, tables_dir, "text_files"))
 
 
 def file_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
+    """Index of the folder's documents, its postings kept for the several reads of a search."""
     return SearchIndex.from_corpus(corpus(spark, tables_dir)).persist()
 
 
@@ -67,10 +70,12 @@ def build_positional_index(spark, tables_dir):
 
 
 def inverted_index(spark, tables_dir):
+    """One row per term with its documents and positions, documents in code-point order."""
     return indexing.inverted_index(indexing.build_postings(corpus(spark, tables_dir)))
 
 
 def doc_catalog(spark, tables_dir):
+    """Indexed documents with display label and natural-order rank; the row count is N."""
     idx = SearchIndex.from_corpus(corpus(spark, tables_dir))
     return idx.catalog()
 
@@ -86,10 +91,12 @@ def export_index_text(spark, tables_dir, single_file: bool = False):
 
 
 def load_index_text(spark, tables_dir):
+    """Postings loaded from stored index text, malformed parts skipped, repeated terms merged."""
     return index_text.load_postings(table(spark, tables_dir, "index_lines"))
 
 
 def index_text_audit(spark, tables_dir):
+    """Every stored index line classified, with entry counts, bad entries, order and repeat flags."""
     return index_text.audit_lines(table(spark, tables_dir, "index_lines"))
 
 
@@ -112,6 +119,7 @@ def corpus_validation(spark, tables_dir):
 
 
 def index_from_documents_table(spark, tables_dir):
+    """Postings of the id-keyed documents table, published as a whole; ids stay bigint."""
     docs = corpus_from_table(table(spark, tables_dir, "documents"), "doc_id", "text")
     postings = indexing.build_postings(docs.where(F.col("text").isNotNull()), "doc_id")
     path = _out(spark, "documents_index")
@@ -121,15 +129,18 @@ def index_from_documents_table(spark, tables_dir):
 
 # --- statistics -----------------------------------------------------------------
 def term_stats(spark, tables_dir):
+    """Per term: df, cf and unsmoothed base-10 idf over the whole corpus."""
     return SearchIndex.from_corpus(corpus(spark, tables_dir)).term_stats
 
 
 def term_weights(spark, tables_dir):
+    """Every posting with tf, log tf, idf, tf-idf and length-normalized weight."""
     idx = SearchIndex.from_corpus(corpus(spark, tables_dir))
     return idx.weights.drop("norm")
 
 
 def doc_norms(spark, tables_dir):
+    """Euclidean length of each indexed document's tf-idf vector."""
     return SearchIndex.from_corpus(corpus(spark, tables_dir)).norms
 
 
@@ -142,6 +153,7 @@ def term_doc_matrix(spark, tables_dir, measure: str = "tf", documents: DataFrame
 
 
 def collection_stats(spark, tables_dir):
+    """One-row summary: files, documents, N, tokens, terms, postings, longest document."""
     files = table(spark, tables_dir, "text_files")
     docs = corpus_from_files(files)
     postings = indexing.build_postings(docs)
@@ -162,12 +174,14 @@ def collection_stats(spark, tables_dir):
 
 
 def doc_stats(spark, tables_dir):
+    """Per document: tokens, distinct terms, largest tf and vector length."""
     docs = corpus(spark, tables_dir)
     idx = SearchIndex.from_corpus(docs).persist()
     return weighting.doc_stats(docs, idx.postings, idx.norms)
 
 
 def top_terms_by_df(spark, tables_dir):
+    """The 100 terms found in the most documents (stop-word and hot-key candidates)."""
     idx = SearchIndex.from_corpus(corpus(spark, tables_dir))
     return weighting.top_terms_by_df(idx.term_stats, idx.n, 100)
 
@@ -178,11 +192,13 @@ def _benchmark_clauses(spark, tables_dir):
 
 
 def parse_queries(spark, tables_dir):
+    """Clauses of every logged search (each query_id once): negation, phrase and terms."""
     searches = search_logs.distinct_searches(table(spark, tables_dir, "search_log"))
     return parse_clauses(searches.select("query_id", "query"), ["query_id"])
 
 
 def term_match(spark, tables_dir):
+    """Per benchmark clause, documents holding all its words in any order."""
     idx = file_index(spark, tables_dir)
     clauses = _benchmark_clauses(spark, tables_dir)
     docs = matching.term_documents(matching.distinct_phrases(clauses), idx.postings)
@@ -190,18 +206,21 @@ def term_match(spark, tables_dir):
 
 
 def phrase_match(spark, tables_dir):
+    """Per benchmark clause, documents holding its words adjacent and in order."""
     idx = file_index(spark, tables_dir)
     clauses = _benchmark_clauses(spark, tables_dir)
     return idx.clause_matches(clauses, ["query_id"]).select("query_id", "clause_id", "doc_name")
 
 
 def boolean_and(spark, tables_dir):
+    """Per benchmark query, documents matching every included phrase."""
     idx = file_index(spark, tables_dir)
     clauses = _benchmark_clauses(spark, tables_dir)
     return matching.boolean_and(clauses, idx.clause_matches(clauses, ["query_id"]), ["query_id"], "doc_name")
 
 
 def boolean_not(spark, tables_dir):
+    """Per benchmark query, its final matches: every included phrase and no excluded one."""
     idx = file_index(spark, tables_dir)
     clauses = _benchmark_clauses(spark, tables_dir)
     cm = idx.clause_matches(clauses, ["query_id"])
@@ -210,11 +229,13 @@ def boolean_not(spark, tables_dir):
 
 
 def query_vector(spark, tables_dir):
+    """Weights of each benchmark query's terms and the query's length."""
     idx = SearchIndex.from_corpus(corpus(spark, tables_dir))
     return idx.query_vector(_benchmark_clauses(spark, tables_dir), ["query_id"])
 
 
 def term_postings_lookup(spark, tables_dir):
+    """Postings and df of every term the benchmark queries use."""
     idx = file_index(spark, tables_dir)
     terms = _benchmark_clauses(spark, tables_dir).select(F.explode("terms").alias("term")).distinct()
     p = matching.postings_of_terms(idx.postings, terms)
@@ -237,11 +258,13 @@ def search_one(spark, tables_dir, query: str | None = None):
 
 
 def search_query_set(spark, tables_dir):
+    """Every benchmark query ranked against the folder in one job."""
     idx = file_index(spark, tables_dir)
     return idx.search_strings(table(spark, tables_dir, "query_set"))
 
 
 def search_log_results(spark, tables_dir) -> DataFrame:
+    """Ranked matches of every logged search (each query_id once), without publishing."""
     idx = file_index(spark, tables_dir)
     searches = search_logs.distinct_searches(table(spark, tables_dir, "search_log"))
     return idx.search_strings(searches.select("query_id", "query"))
@@ -255,17 +278,20 @@ def search_log_batch(spark, tables_dir):
 
 
 def search_top_k(spark, tables_dir, k: int = 10):
+    """The ten best documents of every logged search, ranked as in the full ranking."""
     idx = file_index(spark, tables_dir)
     searches = search_logs.distinct_searches(table(spark, tables_dir, "search_log"))
     return idx.search_strings_top_k(searches.select("query_id", "query"), k)
 
 
 def explain_scores(spark, tables_dir):
+    """The product table of every benchmark query: per-term contributions and per-document totals."""
     idx = file_index(spark, tables_dir)
     return idx.explain(_benchmark_clauses(spark, tables_dir), ["query_id"])
 
 
 def search_documents_table(spark, tables_dir):
+    """Every benchmark query ranked against the documents table (ties by doc_id)."""
     docs = corpus_from_table(table(spark, tables_dir, "documents"), "doc_id", "text").where(
         F.col("text").isNotNull()
     )
@@ -280,10 +306,12 @@ def _loaded_index(spark, tables_dir) -> SearchIndex:
 
 
 def loaded_index_weights(spark, tables_dir):
+    """Weights computed from stored index text alone."""
     return _loaded_index(spark, tables_dir).weights.drop("norm")
 
 
 def search_loaded_index(spark, tables_dir):
+    """Every benchmark query answered from stored index text alone."""
     return _loaded_index(spark, tables_dir).search_strings(table(spark, tables_dir, "query_set"))
 
 
@@ -293,6 +321,7 @@ def _searches(spark, tables_dir):
 
 
 def search_log_audit(spark, tables_dir):
+    """One clean row per logged search with redelivery, lateness and syntax flags, published."""
     audit = search_logs.search_log_audit(table(spark, tables_dir, "search_log"))
     path = _out(spark, "search_log_clean")
     tables.publish(audit, path)
@@ -300,20 +329,24 @@ def search_log_audit(spark, tables_dir):
 
 
 def top_queries(spark, tables_dir):
+    """The 100 most searched strings with searches and distinct users."""
     return search_logs.top_queries(_searches(spark, tables_dir), 100)
 
 
 def zero_result_queries(spark, tables_dir):
+    """Logged strings that find nothing, how often they were searched and why."""
     return search_logs.zero_result_queries(file_index(spark, tables_dir), _searches(spark, tables_dir))
 
 
 def query_term_coverage(spark, tables_dir):
+    """Searched words with how many searches use them and whether the corpus has them."""
     idx = SearchIndex.from_corpus(corpus(spark, tables_dir))
     return search_logs.query_term_coverage(_searches(spark, tables_dir), idx.term_stats)
 
 
 # --- change feed ----------------------------------------------------------------
 def corpus_snapshot_from_changes(spark, tables_dir):
+    """The folder as it stands after the change feed."""
     return ch.corpus_snapshot(table(spark, tables_dir, "text_files"), table(spark, tables_dir, "file_changes"))
 
 
@@ -323,21 +356,25 @@ def _updated_corpus(spark, tables_dir) -> DataFrame:
 
 
 def document_versions(spark, tables_dir):
+    """Every file's versions through the change feed, numbered in change order."""
     return ch.document_versions(table(spark, tables_dir, "text_files"), table(spark, tables_dir, "file_changes"))
 
 
 def change_feed_audit(spark, tables_dir):
+    """One row per change with redelivery, lateness, clash and unknown-delete flags; flagged ones published."""
     audit = ch.change_feed_audit(table(spark, tables_dir, "text_files"), table(spark, tables_dir, "file_changes"))
     tables.publish(ch.flagged_changes(audit), _out(spark, "change_quarantine"))
     return audit
 
 
 def search_updated_corpus(spark, tables_dir):
+    """Every benchmark query ranked against the folder as changed by the feed."""
     idx = SearchIndex.from_corpus(_updated_corpus(spark, tables_dir)).persist()
     return idx.search_strings(table(spark, tables_dir, "query_set"))
 
 
 def term_stats_after_changes(spark, tables_dir):
+    """df and idf before and after the change feed, per term."""
     before = SearchIndex.from_corpus(corpus(spark, tables_dir)).term_stats
     after = SearchIndex.from_corpus(_updated_corpus(spark, tables_dir)).term_stats
     b = before.select("term", F.col("df").alias("df_before"), F.col("idf").alias("idf_before"))
@@ -361,6 +398,7 @@ def index_upsert_from_changes(spark, tables_dir):
 
 # --- judgments ------------------------------------------------------------------
 def consensus_judgments(spark, tables_dir):
+    """One grade per benchmark query and document from repeated, conflicting judgments."""
     return evaluation.consensus_judgments(table(spark, tables_dir, "judgments"))
 
 
@@ -372,23 +410,27 @@ def _benchmark_results_and_grades(spark, tables_dir):
 
 
 def ranking_evaluation(spark, tables_dir):
+    """Precision and nDCG at 10 of the benchmark rankings against consensus grades."""
     results, grades = _benchmark_results_and_grades(spark, tables_dir)
     return evaluation.ranking_evaluation(results, grades)
 
 
 def judged_pool_coverage(spark, tables_dir):
+    """How much of each benchmark query's top ten is judged, and which names are not."""
     results, grades = _benchmark_results_and_grades(spark, tables_dir)
     return evaluation.judged_pool_coverage(results, grades)
 
 
 # --- document relations and large-corpus statistics ----------------------------
 def duplicate_documents(spark, tables_dir):
+    """Documents with identical token sequences, each tied to its group's first document."""
     from quire.operators.similarity import duplicate_documents as duplicates
 
     return duplicates(corpus(spark, tables_dir))
 
 
 def feedback_search(spark, tables_dir):
+    """Benchmark matches reranked after one round of pseudo-relevance feedback from the top five."""
     from quire.operators.similarity import feedback_rerank
 
     idx = file_index(spark, tables_dir)
@@ -400,24 +442,28 @@ def feedback_search(spark, tables_dir):
 
 
 def approx_vocabulary_size(spark, tables_dir):
+    """Distinct terms and N estimated with HyperLogLog++ sketches."""
     from quire.operators import sketches
 
     return sketches.approx_vocabulary_size(corpus(spark, tables_dir))
 
 
 def approx_document_frequency(spark, tables_dir):
+    """Every term's df and idf in one pass with partial aggregation."""
     from quire.operators import sketches
 
     return sketches.approx_document_frequency(corpus(spark, tables_dir))
 
 
 def approx_top_terms(spark, tables_dir):
+    """The 100 most frequent terms by occurrences in one pass."""
     from quire.operators import sketches
 
     return sketches.approx_top_terms(corpus(spark, tables_dir))
 
 
 def doc_clusters(spark, tables_dir, k: int = 20):
+    """Documents in k topical clusters by spherical k-means run to a fixed point."""
     from quire.operators.clustering import spherical_kmeans
 
     idx = file_index(spark, tables_dir)
@@ -470,6 +516,7 @@ def streaming_search(spark, tables_dir):
 
 
 def streaming_zero_result_queries(spark, tables_dir):
+    """Daily failed searches by reason from the log stream, each query_id once."""
     from quire.streaming.feeds import BatchTable, table_stream
     from quire.streaming.search import failed_search_totals, start_failed_search_counts
 
@@ -482,6 +529,7 @@ def streaming_zero_result_queries(spark, tables_dir):
 
 
 def streaming_query_volume(spark, tables_dir):
+    """Hourly searches, users and empty queries per client from the log stream."""
     from quire.streaming.feeds import BatchTable, table_stream
     from quire.streaming.log_metrics import hourly_volume, start_hourly_volume
 
@@ -492,6 +540,7 @@ def streaming_query_volume(spark, tables_dir):
 
 
 def daily_top_queries(spark, tables_dir):
+    """The ten most searched strings per day from the log stream."""
     from quire.streaming import log_metrics
     from quire.streaming.feeds import BatchTable, table_stream
 
