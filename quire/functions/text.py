@@ -89,3 +89,8 @@ def natural_key(name: Column | str) -> Column:
         )
 
     return F.transform(runs, run_key)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quire.functions.text import strip_whitespace
+from quire.functions.text import strip_whitespace, utc_date
 from quire.operators.ranking import top_k
 from quire.streaming.feeds import BatchTable
 
@@ -55,7 +55,7 @@ def start_daily_query_counts(log: DataFrame, sink: BatchTable, checkpoint: str,
         .where(F.col("query").isNotNull())
         .groupBy(F.window("issued_at", "1 day").alias("w"), "query")
         .agg(F.count(F.lit(1)).alias("searches"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "query", "searches")
+        .select(utc_date(F.col("w.start")).alias("day"), "query", "searches")
     )
     return _start(agg, sink, checkpoint, available_now)
 
