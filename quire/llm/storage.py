@@ -1,0 +1,17 @@
+"""Cut a DataFrame's lineage through the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quire.session import ensure_local_checkpoint_dir
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the session's reliable checkpoint folder.
+
+    Later reads come from shared storage, so losing an executor costs no recomputation,
+    and Spark removes the files when the DataFrame is no longer referenced.
+    """
+    ensure_local_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
