@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.quality import judged, learn_rules
 from quire.llm.simhash import simhash_groups
 
 
@@ -16,3 +17,9 @@ def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group (at most two differing bits)."""
     found = simhash_groups(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality statistics and whether it is kept, by rules learned from ``labels``."""
+    docs = _table(spark, tables_dir, "documents")
+    return judged(docs, learn_rules(docs, _table(spark, tables_dir, "labels")))
