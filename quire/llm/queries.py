@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.mixing import mix_plan
 from quire.llm.quality import judged, learn_rules
 from quire.llm.simhash import simhash_groups
 
@@ -23,3 +24,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality statistics and whether it is kept, by rules learned from ``labels``."""
     docs = _table(spark, tables_dir, "documents")
     return judged(docs, learn_rules(docs, _table(spark, tables_dir, "labels")))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes: 150% of the corpus, weighted 5, 2, 1."""
+    plan = mix_plan(_table(spark, tables_dir, "documents"), share=1.5, weights=(5, 2, 1), max_copies=2)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
