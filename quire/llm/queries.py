@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.mixing import mix_plan
+from quire.llm.passages import drop_repeats
 from quire.llm.quality import judged, learn_rules
 from quire.llm.simhash import simhash_groups
 
@@ -30,3 +31,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes: 150% of the corpus, weighted 5, 2, 1."""
     plan = mix_plan(_table(spark, tables_dir, "documents"), share=1.5, weights=(5, 2, 1), max_copies=2)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or itself before, has already."""
+    cleaned = drop_repeats(_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "text", "_repeats.removed_words", "_repeats.first_ids")
