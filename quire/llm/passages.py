@@ -145,6 +145,8 @@ def drop_repeats(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
     hits = repeated_spans(docs, span_words).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("hash", "start", "end")).alias("_spans"), F.collect_set("first_id").alias("_first_ids")
     )
+    # Declared nondeterministic, the function runs once however many columns and filters use it.
+    cleaned = cleaned.asNondeterministic()
     joined = docs.join(hits, F.col("doc_id") == F.col("_id"), "left").withColumn(
         "_clean", cleaned("text", "_spans.hash", "_spans.start", "_spans.end")
     )

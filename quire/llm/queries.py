@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.mixing import mix_plan
 from quire.llm.passages import drop_repeats
+from quire.llm.pieces import encoded, load_segmenter
 from quire.llm.quality import judged, learn_rules
 from quire.llm.simhash import simhash_groups
 
@@ -37,3 +40,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document, or itself before, has already."""
     cleaned = drop_repeats(_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "text", "_repeats.removed_words", "_repeats.first_ids")
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two best SentencePiece segmentations of every document, and whether the best decodes to its text."""
+    return encoded(_table(spark, tables_dir, "documents"), load_segmenter(piece_model(), n_best=2))
