@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.fingerprints import fingerprints
 from quire.llm.mixing import mix_plan
 from quire.llm.passages import drop_repeats
 from quire.llm.pieces import encoded, load_segmenter
@@ -50,3 +51,8 @@ def piece_model() -> str:
 def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two best SentencePiece segmentations of every document, and whether the best decodes to its text."""
     return encoded(_table(spark, tables_dir, "documents"), load_segmenter(piece_model(), n_best=2))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited version, and how alike they and their neighbours are."""
+    return fingerprints(_table(spark, tables_dir, "documents"))
