@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from quire.llm.storage import settled
+
 SPAN_WORDS = 30
 SENTENCE_WORDS = 16
 
@@ -100,9 +102,10 @@ def repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
     """``doc_id, hash, start, end, first_id`` of every span that repeats an earlier one."""
     found = _span_rows(docs, span_words)
     place = F.struct("doc_id", "start")
+    # Settled apart from the spans, so that a span found in very many documents can be split over tasks.
     known = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     return (
-        found.join(known.select("hash", "first"), "hash")
+        found.join(settled(known.select("hash", "first")), "hash")
         .where(place != F.col("first"))
         .select("doc_id", "hash", "start", "end", F.col("first.doc_id").alias("first_id"))
     )
