@@ -13,6 +13,7 @@ from quire.llm.passages import drop_repeats
 from quire.llm.pieces import encoded, load_segmenter
 from quire.llm.quality import judged, learn_rules
 from quire.llm.simhash import simhash_groups
+from quire.llm.urls import judged_urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +57,8 @@ def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited version, and how alike they and their neighbours are."""
     return fingerprints(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and the rule that says so."""
+    return judged_urls(_table(spark, tables_dir, "pages"))
