@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.fingerprints import fingerprints
+from quire.llm.licenses import license_notices
 from quire.llm.mixing import mix_plan
 from quire.llm.passages import drop_repeats
 from quire.llm.pieces import encoded, load_segmenter
@@ -62,3 +63,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, and the rule that says so."""
     return judged_urls(_table(spark, tables_dir, "pages"))
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    return license_notices(_table(spark, tables_dir, "documents"))
