@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.fingerprints import fingerprints
+from quire.llm.html import extracted
 from quire.llm.licenses import license_notices
 from quire.llm.mixing import mix_plan
 from quire.llm.passages import drop_repeats
@@ -68,3 +69,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices of every document."""
     return license_notices(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extracted(_table(spark, tables_dir, "pages"))
