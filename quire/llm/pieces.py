@@ -11,9 +11,11 @@ searched once per worker and the text's N best are put together from the words'
 
 from __future__ import annotations
 
+import gc
 import re
+from bisect import insort
 from collections.abc import Iterator
-from heapq import heappop, heappush, nsmallest
+from heapq import nsmallest
 from math import inf, log
 from operator import itemgetter
 
@@ -24,9 +26,12 @@ from pyspark.sql import functions as F
 
 SPACE_MARK = "▁"
 BYTE_COST = 20.0
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 600_000
 MAX_CACHED_LENGTH = 64
 
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+_STOP = "[.,;:!?]"
+
 
 class Segmenter(dict):
     """N-best segmentation by one vocabulary; as a dict, it remembers the words it has seen.
@@ -43,14 +48,17 @@ class Segmenter(dict):
         texts = [p.replace(SPACE_MARK, " ") for p, _ in pieces]
         self.bytes_of = [spelled.get(i, b"" if cost is None else texts[i].encode()) for i, (_, cost) in enumerate(pieces)]
         # Every piece, and None for what only begins one: the first miss ends a search for pieces.
-        self.known: dict[str, tuple[bytes, float] | None] = {}
+        self.known: dict[str, tuple[float, bytes] | None] = {}
         for i, (_, cost) in enumerate(pieces):
             if cost is not None and i not in spelled:
                 for end in range(1, len(texts[i])):
                     self.known.setdefault(texts[i][:end], None)
-                self.known[texts[i]] = (np.int32(i).tobytes(), cost)
-        inner = any(re.search(r"[^ ] |.\n|\n.", t, re.S) for t in texts)
-        self.words_in = re.compile(r".+" if inner else r" *[^ \n]+|[ ]+|\n", re.S).findall
+                self.known[texts[i]] = (cost, np.int32(i).tobytes())
+        # Cut the text only where no piece of this vocabulary reaches across.
+        crossed = lambda border: any(re.search(border, t) for t in texts)
+        whole = r".+" if crossed(r"[^ ] |[^\n]\n|\n[^\n]") else r" *[^ \n]+|[ ]+|\n"
+        stem = "" if crossed(f"{_LETTER}{_STOP}") else f" *{_LETTER}++(?={_STOP})|"
+        self.words_in = re.compile(stem + whole, re.S).findall
 
     def __reduce__(self):
         return Segmenter, (self.pieces, self.byte_ids, self.n_best)
@@ -68,48 +76,64 @@ class Segmenter(dict):
 
     def search(self, word: str) -> list[tuple[float, bytes]]:
         """Up to ``n_best`` segmentations of ``word`` as ``(cost, ids)``, best first."""
-        known, length = self.known, len(word)
+        known, length = self.known.get, len(word)
         best = [inf] * (length + 1)
         best[0] = 0.0
+        # The pieces that end at each place as (start, cost, ids), and the one on the best way there.
         into: list[list[tuple[int, float, bytes]]] = [[] for _ in best]
+        back: list = [None] * (length + 1)
         for start in range(length):
-            so_far, end = best[start], start + 1
-            hit = known.get(word[start:end], 0)
-            if not hit:
-                spelled = word[start].encode("utf-8", "surrogatepass")
-                ids = np.array([self.byte_ids[b] for b in spelled], np.int32).tobytes()
-                into[end].append((start, BYTE_COST * len(spelled), ids))
-                best[end] = min(best[end], so_far + BYTE_COST * len(spelled))
-            while hit != 0:
+            so_far = best[start]
+            for end in range(start + 1, length + 1):
+                hit = known(word[start:end], 0)
                 if hit:
-                    ids, cost = hit
-                    into[end].append((start, cost, ids))
-                    if so_far + cost < best[end]:
-                        best[end] = so_far + cost
-                if end == length:
+                    cost, ids = hit
+                elif end == start + 1:
+                    cost, ids = self._spelled(word[start])
+                elif hit is None:
+                    continue
+                else:
+                    break
+                way = (start, cost, ids)
+                into[end].append(way)
+                cost += so_far
+                if cost < best[end]:
+                    best[end], back[end] = cost, way
+                if hit == 0:
                     break
-                end += 1
-                hit = known.get(word[start:end], 0)
         found: list[tuple[float, bytes]] = []
-        # (cost of the whole, place, cost of the tail, its ids as a linked list)
-        heap = [(best[length], length, 0.0, ())]
-        while heap and len(found) < self.n_best:
-            whole, at, tail, chain = heappop(heap)
+        # The best ways left open: (cost of the whole, place, cost of the tail, its ids as a linked list).
+        # The costs are exact, so no more of them are needed than segmentations are still wanted.
+        queue = [(best[length], length, 0.0, ())]
+        while queue:
+            whole, at, tail, chain = queue.pop(0)
+            wanted = self.n_best - 1 - len(found)
+            limit = queue[wanted - 1][0] if 0 < wanted <= len(queue) else inf
             # Follow the best way to the start, and queue the others met on it.
             while at:
-                ways = [(best[start] + cost + tail, start, cost + tail, (ids, chain)) for start, cost, ids in into[at]]
-                if len(ways) > 1:
-                    ways.sort()
-                    for way in ways[1 : self.n_best]:
-                        heappush(heap, way)
-                _, at, tail, chain = ways[0]
+                start, cost, ids = on = back[at]
+                if wanted:
+                    for way in into[at]:
+                        other = best[way[0]] + way[1] + tail
+                        if other < limit and way is not on:
+                            insort(queue, (other, way[0], way[1] + tail, (way[2], chain)))
+                            if len(queue) >= wanted:
+                                del queue[wanted:]
+                                limit = queue[-1][0]
+                at, tail, chain = start, cost + tail, (ids, chain)
             ids = []
             while chain:
                 ids.append(chain[0])
                 chain = chain[1]
             found.append((whole, b"".join(ids)))
+            if not wanted:
+                break
         return found
 
+    def _spelled(self, character: str) -> tuple[float, bytes]:
+        ids = [self.byte_ids[b] for b in character.encode("utf-8", "surrogatepass")]
+        return BYTE_COST * len(ids), np.array(ids, np.int32).tobytes()
+
     def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
         """Up to ``n_best`` segmentations of a text as ``(cost, ids)``, best first; an empty text has one, without ids."""
         # A leading space makes the first word like any other; a literal space mark is spelled out.
@@ -117,7 +141,10 @@ class Segmenter(dict):
         best, costs, gaps, others = zip(*map(self.__getitem__, words)) if words else ((), (), (), ())
         cost = sum(costs)
         # Only the words whose second choice costs least can differ in the N best.
-        open_words = nsmallest(self.n_best - 1, range(len(words)), key=gaps.__getitem__)
+        gaps, open_words = list(gaps), []
+        while gaps and len(open_words) < self.n_best - 1:
+            open_words.append(gaps.index(min(gaps)))
+            gaps[open_words[-1]] = inf
         choices: list[tuple[float, tuple]] = [(0.0, ())]
         for at in open_words:
             changed = [(more + extra, (*c, (at, ids))) for more, c in choices for extra, ids in others[at]]
@@ -176,6 +203,8 @@ def encoded(docs: DataFrame, segmenter: Segmenter) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
+        # The search makes many small tuples and no cycles, which the collector would visit in vain.
+        gc.disable()
         for batch in batches:
             # Ids take more room than text, so a batch is returned in smaller ones.
             for at in range(0, batch.num_rows, 500):
