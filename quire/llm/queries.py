@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from quire.llm.mixing import mix_plan
 from quire.llm.passages import drop_repeats
 from quire.llm.pieces import encoded, load_segmenter
 from quire.llm.quality import judged, learn_rules
+from quire.llm.shards import read_shards, write_shards
 from quire.llm.simhash import simhash_groups
 from quire.llm.urls import judged_urls
+from quire.session import output_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +77,10 @@ def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extracted(_table(spark, tables_dir, "pages"))
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the documents as token ids in training order, and read the written sequences back."""
+    path = f"{output_dir(spark)}/shards-{uuid.uuid4().hex}"
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return read_shards(spark, write_shards(_table(spark, tables_dir, "documents"), path, ranks))
