@@ -142,8 +142,8 @@ class Segmenter(dict):
         cost = sum(costs)
         # Only the words whose second choice costs least can differ in the N best.
         gaps, open_words = list(gaps), []
-        while gaps and len(open_words) < self.n_best - 1:
-            open_words.append(gaps.index(min(gaps)))
+        while len(open_words) < self.n_best - 1 and (gap := min(gaps, default=inf)) < inf:
+            open_words.append(gaps.index(gap))
             gaps[open_words[-1]] = inf
         choices: list[tuple[float, tuple]] = [(0.0, ())]
         for at in open_words:
