@@ -70,21 +70,11 @@ def with_document_postings(docs: DataFrame, doc: str = "doc_name", out: str = "p
     )
 
 
-def spread(docs: DataFrame, doc: str) -> DataFrame:
-    """Hash-partition a corpus read in fewer partitions than the cluster has cores (a
-    file with one row group, say) by document, so tokenizing uses every core and the
-    postings come out partitioned by document -- later per-document groupings then
-    need no shuffle. Corpora already split finer are left alone."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(cores, doc) if docs.rdd.getNumPartitions() < cores else docs
-
-
 def build_postings(docs: DataFrame, doc: str = "doc_name") -> DataFrame:
     """Positional postings: one row per (term, doc) that occurs.
 
     ``term, doc, positions array<int> (ascending, distinct), tf int``.
     """
-    docs = spread(docs, doc)
     # inline_outer: a plain inline makes the optimizer infer a size filter on the
     # array and push it below the projections, which would build every array twice.
     return (
@@ -121,3 +111,25 @@ def doc_catalog(indexed: DataFrame, doc: str = "doc_name") -> DataFrame:
     keyed = indexed.select(F.col(doc), doc_label(doc).alias("label"))
     ranked = global_row_number(keyed, [natural_key(doc), F.col(doc)], "sort_rank")
     return ranked.select(doc, "label", F.col("sort_rank").cast("bigint"))
+
+
+def compare_postings(stored: DataFrame, current: DataFrame, doc: str = "doc_name") -> DataFrame:
+    """Per document with postings on either side: its terms on both, how many agree, and its state.
+
+    ``state`` is ``missing`` without stored terms, ``left_over`` without current ones, ``fresh``
+    when both have the same terms at the same positions, else ``outdated``.
+    """
+    side = lambda postings, name: postings.select(doc, "term", F.col("positions").alias(name))
+    terms = side(stored, "was").join(side(current, "now"), [doc, "term"], "full")
+    return terms.groupBy(doc).agg(
+        F.count("was").alias("stored_terms"),
+        F.count("now").alias("folder_terms"),
+        F.count_if(F.col("was") == F.col("now")).alias("same_terms"),
+        F.count_if(F.col("was") != F.col("now")).alias("moved_terms"),
+    ).withColumn(
+        "state",
+        F.when(F.col("stored_terms") == 0, "missing")
+        .when(F.col("folder_terms") == 0, "left_over")
+        .when((F.col("same_terms") == F.col("stored_terms")) & (F.col("same_terms") == F.col("folder_terms")), "fresh")
+        .otherwise("outdated"),
+    )

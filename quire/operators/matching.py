@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quire.operators.queries import phrase_key
 
+
 def distinct_phrases(clauses: DataFrame) -> DataFrame:
     """``phrase_key, terms`` for every distinct non-empty phrase among the clauses."""
     return clauses.where(F.size("terms") > 0).select(phrase_key().alias("phrase_key"), "terms").distinct()
@@ -31,18 +32,7 @@ def _phrase_words(phrases: DataFrame) -> DataFrame:
 
 def postings_of_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings of the terms listed in ``terms`` (one column ``term``)."""
-    wanted = sized_broadcast(terms.select("term").distinct())
-    return postings.join(wanted, "term", "left_semi")
-
-
-# Query-side tables up to this many rows are broadcast to the postings; larger ones
-# (the distinct phrases of a very large log, say) are joined by shuffling instead.
-BROADCAST_QUERY_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_QUERY_ROWS) -> DataFrame:
-    """Broadcast a query-side table only when counting it proves it small."""
-    return F.broadcast(df) if df.count() <= limit else df
+    return postings.join(terms.select("term").distinct(), "term", "left_semi")
 
 
 def phrase_documents(
@@ -79,9 +69,8 @@ def phrase_documents(
     complete = (
         candidates.join(others, "phrase_key")
         .join(present, ["term", doc], "left_semi")
-        .groupBy("phrase_key", doc)
+        .groupBy("phrase_key", doc, "k")
         .agg(F.count(F.lit(1)).alias("found"))
-        .join(candidates, ["phrase_key", doc])
         .where(F.col("found") == F.col("k") - 1)
         .select("phrase_key", doc, "k")
     )

@@ -50,14 +50,13 @@ def cross_fitted_rerank(
     for f in range(folds):
         train = assembled.where((F.col("fold") != f) & F.col("label").isNotNull())
         held = assembled.where(F.col("fold") == f)
-        if train.isEmpty() or held.isEmpty():
+        if train.isEmpty():
+            # Nothing to learn from: equal scores keep the fold in its base order.
+            parts.append(held.select("query_id", doc, F.lit(0.0).alias("score"), F.col("rank").alias("base_rank"), "fold"))
             continue
         model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(train)
         parts.append(model.transform(held).select("query_id", doc, F.col("prediction").alias("score"),
                                                   F.col("rank").alias("base_rank"), "fold"))
-    if not parts:
-        return assembled.select("query_id", doc, F.lit(0.0).alias("score"), F.col("rank").alias("base_rank"),
-                                "fold").limit(0).withColumn("rank", F.lit(0))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)

@@ -13,6 +13,9 @@ from quire.operators import indexing, matching, ranking, weighting
 from quire.operators.queries import parse_clauses
 from quire.sources import tables
 
+# Keys that share one query string and get its results in one task.
+ASKERS_PER_BLOCK = 500
+
 
 class SearchIndex:
     """A positional index over one corpus.
@@ -37,8 +40,10 @@ class SearchIndex:
         N is counted on the corpus itself -- documents holding a non-whitespace
         character -- which needs no distinct over the postings.
         """
-        n = docs.where(F.col("text").rlike(TOKEN_PATTERN)).agg(F.count(F.lit(1)).alias("n"))
-        return cls(indexing.build_postings(docs, doc), doc, n)
+        named = docs.where(F.col("text").rlike(TOKEN_PATTERN)).select(doc)
+        idx = cls(indexing.build_postings(docs, doc), doc, named.agg(F.count(F.lit(1)).alias("n")))
+        idx.__dict__["documents"] = named
+        return idx
 
     # --- corpus-wide statistics -------------------------------------------------
     @cached_property
@@ -128,8 +133,18 @@ class SearchIndex:
         asked = queries.where(F.col(query).isNotNull()).select(*key, query)
         distinct = asked.select(query).distinct()
         clauses = parse_clauses(distinct, [query], query)
-        results = self.search(clauses, [query])
-        return asked.join(results, query).select(*key, self.doc, "score", "rank")
+        return self._to_askers(asked, self.search(clauses, [query]), key, query)
+
+    def _to_askers(self, asked: DataFrame, results: DataFrame, key: list[str], query: str) -> DataFrame:
+        """Give every key the results of its query string.
+
+        A string asked very often has its keys dealt over several blocks, each joined with a
+        copy of the results, so that its many rows are made by many tasks.
+        """
+        blocks = asked.groupBy(query).agg(F.ceil(F.count(F.lit(1)) / ASKERS_PER_BLOCK).alias("_blocks"))
+        keys = asked.join(blocks, query).withColumn("_block", F.pmod(F.xxhash64(*key), F.col("_blocks")))
+        copies = results.join(blocks, query).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+        return keys.drop("_blocks").join(copies, [query, "_block"]).select(*key, self.doc, "score", "rank")
 
     def _scores(self, clauses: DataFrame, key: list[str]) -> DataFrame:
         products, _ = self.products(clauses, key)
@@ -145,7 +160,7 @@ class SearchIndex:
         clauses = parse_clauses(asked.select(query).distinct(), [query], query)
         scores = self._scores(clauses, [query])
         best = ranking.top_k(scores, [query], [ranking.score_order(), *self.doc_order()], k)
-        return asked.join(best, query).select(*key, self.doc, "score", "rank")
+        return self._to_askers(asked, best, key, query)
 
     def search_one(self, query: str) -> DataFrame:
         """Rank the corpus for one query string: ``doc, score, rank``.
@@ -204,15 +219,18 @@ class SearchIndex:
     # --- storage ----------------------------------------------------------------
     def save(self, path: str) -> None:
         """Publish postings (each file sorted by term, so a term lookup skips unrelated
-        row groups), term statistics and document lengths."""
-        p = self.postings.sortWithinPartitions("term", self.doc)
-        tables.publish(p, f"{path}/postings")
-        tables.publish(self.term_stats, f"{path}/term_stats")
-        tables.publish(self.norms, f"{path}/norms")
+        row groups), term statistics and document lengths, all at once."""
+        parts = {
+            "postings": self.postings.sortWithinPartitions("term", self.doc),
+            "term_stats": self.term_stats,
+            "norms": self.norms,
+        }
+        tables.publish_parts(parts, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, doc: str = "doc_name") -> SearchIndex:
-        idx = cls(tables.read_current(spark, f"{path}/postings"), doc)
-        idx.__dict__["term_stats"] = tables.read_current(spark, f"{path}/term_stats")
-        idx.__dict__["norms"] = tables.read_current(spark, f"{path}/norms")
+        """The index last saved at ``path``; later searches read nothing else."""
+        idx = cls(tables.read_current(spark, path, part="postings"), doc)
+        idx.__dict__["term_stats"] = tables.read_current(spark, path, part="term_stats")
+        idx.__dict__["norms"] = tables.read_current(spark, path, part="norms")
         return idx

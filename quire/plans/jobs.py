@@ -28,9 +28,25 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Set to deal a corpus out over so many tasks before it is indexed, where it is stored in few row groups.
+INDEX_PARTITIONS_CONF = "quire.index.partitions"
+
+
+def dealt(docs: DataFrame, doc: str) -> DataFrame:
+    """The corpus over as many partitions as the session asks for, or as it is read."""
+    partitions = docs.sparkSession.conf.get(INDEX_PARTITIONS_CONF, None)
+    return docs.repartition(int(partitions), doc) if partitions else docs
+
+
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of the folder's file table (``doc_name, text``)."""
-    return corpus_from_files(table(spark, tables_dir, "text_files"))
+    return dealt(corpus_from_files(table(spark, tables_dir, "text_files")), "doc_name")
+
+
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The id-keyed documents with a text (``doc_id, text``)."""
+    docs = corpus_from_table(table(spark, tables_dir, "documents"), "doc_id", "text")
+    return dealt(docs.where(F.col("text").isNotNull()), "doc_id")
 
 
 def file_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
@@ -100,14 +116,20 @@ def index_text_audit(spark, tables_dir):
     return index_text.audit_lines(table(spark, tables_dir, "index_lines"))
 
 
-def compact_index_text(spark, tables_dir):
-    """Merge the shards into one clean index text, written in term order."""
+def compact_index_text(spark, tables_dir, single_file: bool = False):
+    """Merge the shards into one clean index text, written in term order as ordered part files."""
     postings = index_text.load_postings(table(spark, tables_dir, "index_lines"))
     lines = index_text.format_lines(postings)
-    tables.publish(index_text.ordered_lines(lines, single_file=True), _out(spark, "compact_index_text"), fmt="text")
+    tables.publish(index_text.ordered_lines(lines, single_file), _out(spark, "compact_index_text"), fmt="text")
     return lines
 
 
+def index_freshness(spark, tables_dir):
+    """Which documents the stored index text describes as they are, outdated, not at all, or without a file."""
+    stored = index_text.load_postings(table(spark, tables_dir, "index_lines"))
+    return indexing.compare_postings(stored, indexing.build_postings(corpus(spark, tables_dir)))
+
+
 def corpus_validation(spark, tables_dir):
     """Quarantine report of the folder, also written beside the index."""
     files = table(spark, tables_dir, "text_files")
@@ -120,8 +142,7 @@ def corpus_validation(spark, tables_dir):
 
 def index_from_documents_table(spark, tables_dir):
     """Postings of the id-keyed documents table, published as a whole; ids stay bigint."""
-    docs = corpus_from_table(table(spark, tables_dir, "documents"), "doc_id", "text")
-    postings = indexing.build_postings(docs.where(F.col("text").isNotNull()), "doc_id")
+    postings = indexing.build_postings(documents(spark, tables_dir), "doc_id")
     path = _out(spark, "documents_index")
     tables.publish(sorted_by_term(postings, "doc_id"), path)
     return tables.read_current(spark, path)
@@ -263,6 +284,27 @@ def search_query_set(spark, tables_dir):
     return idx.search_strings(table(spark, tables_dir, "query_set"))
 
 
+def stored_index(spark, tables_dir, path: str) -> SearchIndex:
+    """The search index kept at ``path``, built from the folder and stored there if there is none yet."""
+    if tables.current_build(spark, path) is None:
+        store_index(spark, tables_dir, path)
+    return SearchIndex.open(spark, path)
+
+
+def store_index(spark, tables_dir, path: str) -> None:
+    """Index the folder and store all that a search needs at ``path``, replacing an earlier index as a whole."""
+    idx = file_index(spark, tables_dir)
+    idx.save(path)
+    idx.postings.unpersist()
+
+
+def search_stored_index(spark, tables_dir):
+    """Store the folder's index, then answer every benchmark query from what was stored."""
+    path = _out(spark, "search_index")
+    store_index(spark, tables_dir, path)
+    return SearchIndex.open(spark, path).search_strings(table(spark, tables_dir, "query_set"))
+
+
 def search_log_results(spark, tables_dir) -> DataFrame:
     """Ranked matches of every logged search (each query_id once), without publishing."""
     idx = file_index(spark, tables_dir)
@@ -292,10 +334,7 @@ def explain_scores(spark, tables_dir):
 
 def search_documents_table(spark, tables_dir):
     """Every benchmark query ranked against the documents table (ties by doc_id)."""
-    docs = corpus_from_table(table(spark, tables_dir, "documents"), "doc_id", "text").where(
-        F.col("text").isNotNull()
-    )
-    idx = SearchIndex.from_corpus(docs, "doc_id").persist()
+    idx = SearchIndex.from_corpus(documents(spark, tables_dir), "doc_id").persist()
     return idx.search_strings(table(spark, tables_dir, "query_set"))
 
 
@@ -344,6 +383,17 @@ def query_term_coverage(spark, tables_dir):
     return search_logs.query_term_coverage(_searches(spark, tables_dir), idx.term_stats)
 
 
+def failed_search_rewrites(spark, tables_dir):
+    """What users searched for with success, later in the session, after a search that found nothing."""
+    return search_logs.failed_search_rewrites(file_index(spark, tables_dir), _searches(spark, tables_dir))
+
+
+def stored_index_replay(spark, tables_dir):
+    """Logged queries whose answers differ, or not, between the stored index text and the folder's own index."""
+    stored, folder = _loaded_index(spark, tables_dir), file_index(spark, tables_dir)
+    return search_logs.compare_answers(stored, folder, _searches(spark, tables_dir))
+
+
 # --- change feed ----------------------------------------------------------------
 def corpus_snapshot_from_changes(spark, tables_dir):
     """The folder as it stands after the change feed."""
@@ -388,10 +438,11 @@ def term_stats_after_changes(spark, tables_dir):
     )
 
 
-def index_upsert_from_changes(spark, tables_dir):
-    """Build the stored postings from the snapshot, then merge the change feed into them."""
-    store = PostingsStore(spark, _stream_run(spark, "upserted_index"))
-    store.create(table(spark, tables_dir, "text_files"))
+def index_upsert_from_changes(spark, tables_dir, store_path: str | None = None):
+    """Merge the change feed into the stored postings at ``store_path``; a store that is new starts from the snapshot."""
+    store = PostingsStore(spark, store_path or _stream_run(spark, "upserted_index"))
+    if not store.exists():
+        store.create(table(spark, tables_dir, "text_files"))
     store.merge(table(spark, tables_dir, "file_changes"))
     return store.postings()
 
@@ -484,67 +535,71 @@ def learned_reranker(spark, tables_dir):
 
 # --- streaming ------------------------------------------------------------------
 def _stream_run(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a streaming job (its tables and checkpoint)."""
+    """A fresh folder for one run of a job (its tables, index and checkpoint).
+
+    Streaming jobs take the folder of an earlier run to go on where that one stopped.
+    """
     import uuid
 
     return f"{_out(spark, name)}/run-{uuid.uuid4().hex}"
 
 
-def streaming_index_updates(spark, tables_dir):
+def streaming_index_updates(spark, tables_dir, run: str | None = None):
     """Start from the folder snapshot and merge the change feed, read as a stream."""
     from quire.streaming.feeds import table_stream
     from quire.streaming.index_updates import start_index_updates
 
-    run = _stream_run(spark, "streaming_index_updates")
+    run = run or _stream_run(spark, "streaming_index_updates")
     store = PostingsStore(spark, f"{run}/store")
-    store.create(table(spark, tables_dir, "text_files"))
+    if not store.exists():
+        store.create(table(spark, tables_dir, "text_files"))
     start_index_updates(table_stream(spark, tables_dir, "file_changes"), store, f"{run}/checkpoint").awaitTermination()
     return store.postings()
 
 
-def streaming_search(spark, tables_dir):
+def streaming_search(spark, tables_dir, run: str | None = None):
     """Answer the log stream against an index built once from the folder."""
     from quire.streaming.feeds import BatchTable, table_stream
     from quire.streaming.search import start_search
 
-    run = _stream_run(spark, "streaming_search")
+    run = run or _stream_run(spark, "streaming_search")
     results, answered = BatchTable(spark, f"{run}/results"), BatchTable(spark, f"{run}/answered")
-    q = start_search(file_index(spark, tables_dir), table_stream(spark, tables_dir, "search_log"), results, answered,
+    q = start_search(stored_index(spark, tables_dir, f"{run}/index"), table_stream(spark, tables_dir, "search_log"), results, answered,
                      f"{run}/checkpoint")
     q.awaitTermination()
     return results.read().drop("batch_id") if results.exists() else search_log_results(spark, tables_dir).limit(0)
 
 
-def streaming_zero_result_queries(spark, tables_dir):
+def streaming_zero_result_queries(spark, tables_dir, run: str | None = None):
     """Daily failed searches by reason from the log stream, each query_id once."""
     from quire.streaming.feeds import BatchTable, table_stream
     from quire.streaming.search import failed_search_totals, start_failed_search_counts
 
-    run = _stream_run(spark, "streaming_zero_result_queries")
+    run = run or _stream_run(spark, "streaming_zero_result_queries")
     counts, answered = BatchTable(spark, f"{run}/counts"), BatchTable(spark, f"{run}/answered")
-    q = start_failed_search_counts(file_index(spark, tables_dir), table_stream(spark, tables_dir, "search_log"),
-                                   counts, answered, f"{run}/checkpoint")
+    q = start_failed_search_counts(stored_index(spark, tables_dir, f"{run}/index"),
+                                   table_stream(spark, tables_dir, "search_log"), counts, answered, f"{run}/checkpoint")
     q.awaitTermination()
     return failed_search_totals(counts)
 
 
-def streaming_query_volume(spark, tables_dir):
+def streaming_query_volume(spark, tables_dir, run: str | None = None):
     """Hourly searches, users and empty queries per client from the log stream."""
     from quire.streaming.feeds import BatchTable, table_stream
     from quire.streaming.log_metrics import hourly_volume, start_hourly_volume
 
-    run = _stream_run(spark, "streaming_query_volume")
+    run = run or _stream_run(spark, "streaming_query_volume")
     sink = BatchTable(spark, f"{run}/volume")
     start_hourly_volume(table_stream(spark, tables_dir, "search_log"), sink, f"{run}/checkpoint").awaitTermination()
     return hourly_volume(sink)
 
 
-def daily_top_queries(spark, tables_dir):
+def daily_top_queries(spark, tables_dir, run: str | None = None):
     """The ten most searched strings per day from the log stream."""
     from quire.streaming import log_metrics
     from quire.streaming.feeds import BatchTable, table_stream
 
-    run = _stream_run(spark, "daily_top_queries")
+    run = run or _stream_run(spark, "daily_top_queries")
     sink = BatchTable(spark, f"{run}/counts")
     log_metrics.start_daily_query_counts(table_stream(spark, tables_dir, "search_log"), sink,
                                          f"{run}/checkpoint").awaitTermination()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import is_document_name
 from quire.operators.changes import CHANGE, SNAPSHOT
 from quire.operators.indexing import build_postings
-from quire.sources.tables import list_names, write_small_file
+from quire.sources.tables import list_names, mark
 
 
 class PostingsStore:
@@ -33,12 +33,15 @@ class PostingsStore:
     def _layers(self) -> list[str]:
         return [n for n in list_names(self.spark, f"{self.path}/_layers", "") if n.isdigit()]
 
+    def exists(self) -> bool:
+        return bool(self._layers())
+
     def _add_layer(self, postings: DataFrame, versions: DataFrame) -> None:
         layer = f"{time.time_ns():020d}"
         base = f"{self.path}/layer={layer}"
         postings.write.mode("errorifexists").parquet(f"{base}/postings")
         versions.write.mode("errorifexists").parquet(f"{base}/versions")
-        write_small_file(self.spark, f"{self.path}/_layers/{layer}", layer)
+        mark(self.spark, f"{self.path}/_layers/{layer}")
 
     def _read(self, part: str) -> DataFrame:
         layers = self._layers()

@@ -1,8 +1,8 @@
 """Publish a table as a whole: readers see the previous build or the new one, never a mix.
 
 Each build is written to its own folder ``<table>/build-<stamp>``; only when that
-write has finished is a new pointer file ``<table>/_CURRENT-<stamp>`` created naming
-it. Readers follow the newest pointer, so a run stopped midway leaves the earlier
+write has finished is a new pointer file ``<table>/_CURRENT-<stamp>`` created, whose
+name points to it. Readers follow the newest pointer, so a run stopped midway leaves the earlier
 build current. Nothing is overwritten or removed: earlier builds stay for readers
 that still hold them, and retiring them is a retention decision for the table's
 owner. Paths go through Hadoop's FileSystem API, so the same code works on local
@@ -30,30 +30,15 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_small_file(spark: SparkSession, path: str, content: str) -> bool:
-    """Create a small file; returns False when it already exists (it is never replaced)."""
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = hadoop_fs(spark, path)
-    if fs.exists(p):
-        return False
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(content.encode("utf-8")))
-    finally:
-        out.close()
-    return True
+    return fs.exists(p)
 
 
-def read_small_file(spark: SparkSession, path: str) -> str | None:
+def mark(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``. Its name says all there is to say, so it cannot be half written."""
     fs, p = hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-    finally:
-        stream.close()
-    return None if line is None else str(line).strip()
+    fs.create(p, True).close()
 
 
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
@@ -69,31 +54,34 @@ def publish(df: DataFrame, table_path: str, fmt: str = "parquet", **write_option
 
     Returns the folder of the new build.
     """
-    spark = df.sparkSession
+    return publish_parts({"": df}, table_path, fmt, **write_options)
+
+
+def publish_parts(parts: dict[str, DataFrame], table_path: str, fmt: str = "parquet", **write_options) -> str:
+    """Write several DataFrames as the named parts of one build, which becomes current as a whole."""
     root = table_path.rstrip("/")
     stamp = _stamp()
     folder = f"{root}/build-{stamp}"
-    writer = df.write.mode("errorifexists").format(fmt)
-    for k, v in write_options.items():
-        writer = writer.option(k, v)
-    writer.save(folder)
-    write_small_file(spark, f"{root}/{POINTER_PREFIX}{stamp}", f"build-{stamp}")
+    for name, df in parts.items():
+        df.write.mode("errorifexists").format(fmt).options(**write_options).save(f"{folder}/{name}".rstrip("/"))
+        spark = df.sparkSession
+    mark(spark, f"{root}/{POINTER_PREFIX}{stamp}")
     return folder
 
 
 def current_build(spark: SparkSession, table_path: str) -> str | None:
-    """Folder of the current build, or None when nothing was published yet."""
+    """Folder of the newest build that has a pointer, or None when nothing was published yet."""
     root = table_path.rstrip("/")
-    pointers = list_names(spark, root, POINTER_PREFIX)
-    if not pointers:
-        return None
-    name = read_small_file(spark, f"{root}/{pointers[-1]}")
-    return None if not name else f"{root}/{name}"
+    for pointer in reversed(list_names(spark, root, POINTER_PREFIX)):
+        folder = f"{root}/build-{pointer.removeprefix(POINTER_PREFIX)}"
+        if exists(spark, folder):
+            return folder
+    return None
 
 
-def read_current(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the current build of a published table."""
+def read_current(spark: SparkSession, table_path: str, fmt: str = "parquet", part: str = "") -> DataFrame:
+    """Read the current build of a published table, or one part of it."""
     folder = current_build(spark, table_path)
     if folder is None:
         raise FileNotFoundError(f"no published build under {table_path}")
-    return spark.read.format(fmt).load(folder)
+    return spark.read.format(fmt).load(f"{folder}/{part}".rstrip("/"))

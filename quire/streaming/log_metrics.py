@@ -1,4 +1,10 @@
-"""Search-log monitoring aggregates over event time, tolerant of late rows."""
+"""Search-log monitoring: counts over event time that include every row, however late.
+
+Each batch adds the distinct facts it brings, and the counts are made when they are read. A
+row redelivered in another batch adds nothing then, and a late one still counts for the
+hour or day it was issued in. No state is kept between batches, and no group is gathered
+into one row.
+"""
 
 from __future__ import annotations
 
@@ -10,18 +16,9 @@ from quire.functions.text import strip_whitespace, utc_date
 from quire.operators.ranking import top_k
 from quire.streaming.feeds import BatchTable
 
-# Rows may arrive this long after they were issued and still count.
-LATENESS = "3 days"
-
-
-def _deduplicated(log: DataFrame) -> DataFrame:
-    # Redelivered rows are identical, so issued_at is part of the key and the
-    # dedup state can be dropped once the watermark passes it.
-    return log.withWatermark("issued_at", LATENESS).dropDuplicates(["query_id", "issued_at"])
 
-
-def _start(agg: DataFrame, sink: BatchTable, checkpoint: str, available_now: bool) -> StreamingQuery:
-    w = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: sink.write(df, bid)).option(
+def _start(facts: DataFrame, sink: BatchTable, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = facts.writeStream.foreachBatch(lambda df, batch_id: sink.write(df.distinct(), batch_id)).option(
         "checkpointLocation", checkpoint
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -29,39 +26,36 @@ def _start(agg: DataFrame, sink: BatchTable, checkpoint: str, available_now: boo
 
 
 def start_hourly_volume(log: DataFrame, sink: BatchTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Searches, users and empty queries per (UTC hour, client); updated rows per batch."""
+    """Collect every search with its UTC hour, client and user."""
     empty = F.col("query").isNull() | (strip_whitespace("query") == "")
-    agg = (
-        _deduplicated(log)
-        .groupBy(F.window("issued_at", "1 hour").alias("w"), "client")
-        .agg(
-            F.count(F.lit(1)).alias("searches"),
-            F.size(F.collect_set("user_id")).cast("bigint").alias("users"),
-            F.count(F.when(empty, 1)).alias("empty"),
-        )
-        .select(F.col("w.start").alias("window_start"), "client", "searches", "users", "empty")
+    facts = log.select(
+        F.window("issued_at", "1 hour")["start"].alias("window_start"), "client", "query_id", "user_id", empty.alias("empty")
     )
-    return _start(agg, sink, checkpoint, available_now)
+    return _start(facts, sink, checkpoint, available_now)
 
 
 def hourly_volume(sink: BatchTable) -> DataFrame:
-    return sink.latest(["window_start", "client"])
+    """Searches, users and empty queries per (UTC hour, client)."""
+    return (
+        sink.read().dropDuplicates(["query_id"])
+        .groupBy("window_start", "client")
+        .agg(
+            F.count(F.lit(1)).alias("searches"),
+            F.countDistinct("user_id").alias("users"),
+            F.count_if("empty").alias("empty"),
+        )
+    )
 
 
 def start_daily_query_counts(log: DataFrame, sink: BatchTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Distinct searches per (UTC day, query string); updated rows per batch."""
-    agg = (
-        _deduplicated(log)
-        .where(F.col("query").isNotNull())
-        .groupBy(F.window("issued_at", "1 day").alias("w"), "query")
-        .agg(F.count(F.lit(1)).alias("searches"))
-        .select(utc_date(F.col("w.start")).alias("day"), "query", "searches")
-    )
-    return _start(agg, sink, checkpoint, available_now)
+    """Collect every search with its UTC day and query string."""
+    facts = log.where(F.col("query").isNotNull()).select(utc_date("issued_at").alias("day"), "query_id", "query")
+    return _start(facts, sink, checkpoint, available_now)
 
 
 def daily_top_queries(sink: BatchTable, k: int = 10) -> DataFrame:
-    counts = sink.latest(["day", "query"])
+    """The k most searched strings of every UTC day."""
+    counts = sink.read().dropDuplicates(["query_id"]).groupBy("day", "query").agg(F.count(F.lit(1)).alias("searches"))
     return top_k(counts, ["day"], [F.col("searches").desc(), F.col("query")], k).select(
         "day", F.col("rank").cast("int"), "query", F.col("searches").cast("bigint")
     )
