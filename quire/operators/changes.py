@@ -47,17 +47,36 @@ def version_order() -> list[Column]:
     return [F.col("version_at"), F.col("kind"), F.col("change_id")]
 
 
-def latest_versions(vs: DataFrame) -> DataFrame:
-    """The winning version of every name, by one aggregation (partial per task, so
-    a name with a huge share of the changes costs one row per task)."""
-    best = F.max(F.struct("version_at", "kind", "change_id", "action", "content")).alias("v")
+def latest_of_changed(files: DataFrame, changes: DataFrame) -> DataFrame:
+    """The winning version of every name in the feed, without its content.
+
+    One aggregation with partial results per task, so a name with a huge share of the
+    changes costs one row per task.
+    """
+    changed = changes.select("doc_name").distinct()
+    vs = versions(files.join(changed, "doc_name", "left_semi"), changes).drop("content")
+    best = F.max(F.struct("version_at", "kind", "change_id", "action")).alias("v")
     return vs.groupBy("doc_name").agg(best).select("doc_name", "v.*")
 
 
 def corpus_snapshot(files: DataFrame, changes: DataFrame) -> DataFrame:
-    """The folder after the feed: ``doc_name, content, version_at, change_id`` of present files."""
-    latest = latest_versions(versions(files, changes))
-    return latest.where(F.col("action") != "delete").select("doc_name", "content", "version_at", "change_id")
+    """The folder after the feed: ``doc_name, content, version_at, change_id`` of present files.
+
+    Winners are picked from narrow columns; contents are only looked up for them.
+    """
+    latest = latest_of_changed(files, changes)
+    kept = (
+        files.join(latest.select("doc_name", "kind"), "doc_name", "left")
+        .where(F.coalesce("kind", F.lit(SNAPSHOT)) == SNAPSHOT)
+        .select("doc_name", "content", F.col("modified_at").alias("version_at"), F.lit(None).cast("bigint").alias("change_id"))
+    )
+    written = latest.where((F.col("kind") == CHANGE) & (F.col("action") != "delete")).select("doc_name", "version_at", "change_id")
+    put = (
+        changes.select("doc_name", "content", F.col("changed_at").alias("version_at"), "change_id")
+        .join(written, ["doc_name", "version_at", "change_id"], "left_semi")
+        .dropDuplicates(["doc_name"])
+    )
+    return kept.unionByName(put)
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def ensure_local_checkpoint_dir(spark: SparkSession) -> str | None:
     import tempfile
 
     current = checkpoint_dir(spark)
-    if current or not spark.sparkContext.master.startswith("local"):
+    master = spark.sparkContext.master
+    if current or not (master == "local" or master.startswith("local[")):
         return current
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-ckpt-"))
     return checkpoint_dir(spark)
