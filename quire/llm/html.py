@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from quire.llm.storage import settled
 from quire.llm.urls import host_of
 
 MIN_TEMPLATE_PAGES = 10
@@ -284,9 +285,10 @@ def extracted(pages: DataFrame) -> DataFrame:
         templates = {w: frozenset(constant_texts(json.loads(w))) for w in set(wrappers.dropna())}
         return pd.Series([main_text(page, templates.get(w, frozenset())) for page, w in zip(html, wrappers)], dtype=object)
 
+    # Settled apart from the pages, so that a host with very many pages can be split over tasks.
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     return (
-        hosted.join(_wrappers(hosted), "host", "left")
+        hosted.join(settled(_wrappers(hosted)), "host", "left")
         .select("page_id", "url", text_of("html", "wrapper").alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )
