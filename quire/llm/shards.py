@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import json
-import re
 import struct
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,45 +27,31 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 ROUNDS = 4
-MAX_CACHED_WORDS = 600_000
 
 # How byte-level BPE splits a text before merging: contractions, words, numbers, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Separators that Python takes for white space and the pattern above does not.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class WordEncoder(dict):
-    """Byte-level BPE ids of a text as little-endian 16-bit numbers; remembers words it has encoded."""
+class TextEncoder:
+    """Byte-level BPE with the merge ranks of a ``.tiktoken`` file; ids fit into 16 bits."""
 
     def __init__(self, rank_file: bytes):
         from tiktoken import Encoding
 
-        super().__init__()
         self.rank_file = rank_file
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.end_of_text = len(ranks)
         if self.end_of_text >= 1 << 16:
             raise ValueError(f"{len(ranks)} ids do not fit into 16 bits")
-        self.plain = Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.words_in = re.compile(r"\s*\S+|\s+").findall
+        self.ids = Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __reduce__(self):
-        return WordEncoder, (self.rank_file,)
+        return TextEncoder, (self.rank_file,)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.plain(word), "<u2").tobytes()
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        # No token reaches from a word into the white space after it, so words can be encoded alone.
-        if _ODD_SPACE.search(text):
-            return np.array(self.plain(text), "<u2").tobytes()
-        return b"".join(map(self.__getitem__, self.words_in(text)))
+    def document(self, text: str) -> bytes:
+        """The ids of a text and an end mark as little-endian 16-bit numbers."""
+        ids = self.ids(text)
+        return struct.pack(f"<{len(ids) + 1}H", *ids, self.end_of_text)
 
 
 def shuffled(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -106,12 +91,12 @@ class Shards(NamedTuple):
         return 12 + 2 * self.length + 1
 
 
-def _sequences(texts: Iterator[pa.RecordBatch], encoder: WordEncoder, length: int) -> Iterator[list[bytes]]:
+def _sequences(texts: Iterator[pa.RecordBatch], encoder: TextEncoder, length: int) -> Iterator[list[bytes]]:
     """The ids of a task's documents, each with an end mark, in lists of sequences; only the last may be short."""
-    size, end, rest = 2 * length, struct.pack("<H", encoder.end_of_text), b""
+    size, rest = 2 * length, b""
     for batch in texts:
         for at in range(0, batch.num_rows, 200):
-            joined = rest + b"".join(encoder.encode(t.as_py() or "") + end for t in batch.column(0).slice(at, 200))
+            joined = rest + b"".join(encoder.document(t.as_py() or "") for t in batch.column(0).slice(at, 200))
             whole = len(joined) - len(joined) % size
             yield [joined[i : i + size] for i in range(0, whole, size)]
             rest = joined[whole:]
@@ -130,12 +115,12 @@ def write_shards(
     """
     spark = docs.sparkSession
     with open(rank_file, "rb") as ranks:
-        shared = spark.sparkContext.broadcast(WordEncoder(ranks.read()))
+        shared = spark.sparkContext.broadcast(TextEncoder(ranks.read()))
     texts = docs.select("text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = sum(map(len, _sequences(batches, shared.value, length)))
-        yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "found": [found]})
+        ids = sum(len(shared.value.ids(t.as_py() or "")) + 1 for batch in batches for t in batch.column(0))
+        yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "found": [-(-ids // length)]})
 
     counts = dict(texts.mapInArrow(counted, "task bigint, found bigint").collect())
     tasks = sorted(counts)

@@ -67,10 +67,8 @@ def test_shards_hold_every_document(spark, tokenizers, docs, tmp_path):
     assert len(stored) == layout.sequences * layout.stride
     assert int.from_bytes(stored[5 * layout.stride :][:8], "big") == 5
     assert [r.slot for r in shards.read_shards(spark, layout, from_slot=6).orderBy("slot").collect()][0] == 6
-    encoder = shards.WordEncoder(ranks.read_bytes())
-    end = encoder.end_of_text.to_bytes(2, "little")
-    assert sum(len(r.tokens) for r in rows) == sum(len(encoder.encode(t or "") + end) for t in TEXTS)
-    for text in filter(None, TEXTS):
-        assert encoder.encode(text) == np.array(encoder.plain(text), "<u2").tobytes()
+    encoder = shards.TextEncoder(ranks.read_bytes())
+    stored_ids = sorted(i for r in rows for i in np.frombuffer(r.tokens, "<u2").tolist())
+    assert stored_ids == sorted(i for t in TEXTS for i in [*encoder.ids(t or ""), encoder.end_of_text])
     empty = shards.write_shards(docs.limit(0), str(tmp_path / "none"), str(ranks))
     assert empty.sequences == 0 and shards.read_shards(spark, empty).count() == 0
