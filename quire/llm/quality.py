@@ -231,16 +231,14 @@ def rejected_by(rules: list[Rule], stats: Column) -> Column:
 def judged(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Every document's statistics and verdict.
 
-    Returns ``doc_id``, the statistics of :func:`with_statistics`, ``base_failed``, ``rule``
-    (the place of the rejecting rule, else null) and ``kept``. A row is judged by its own
+    Returns ``doc_id``, the statistics of :func:`with_statistics`, ``base_failed``, ``kept`` and
+    ``rule`` (the place of the rejecting rule, else null). A row is judged by its own
     text alone, so repeated rows get equal verdicts; an empty or null text fails the base
     rule. Other columns of ``docs`` are ignored.
     """
-    stats = F.col(STATS)
-    return (
-        with_statistics(docs.select("doc_id", "text"))
-        .select("doc_id", f"{STATS}.*", base_failed(stats).alias("base_failed"), rejected_by(rules, stats).alias("rule"))
-        .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+    failed, rule = base_failed(F.col(STATS)), rejected_by(rules, F.col(STATS))
+    return with_statistics(docs.select("doc_id", "text")).select(
+        "doc_id", f"{STATS}.*", failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"), rule.alias("rule")
     )
 
 
