@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 SPACE_MARK = "▁"
 BYTE_COST = 20.0
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 500_000
 MAX_CACHED_LENGTH = 64
 
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
@@ -43,6 +43,7 @@ class Segmenter(dict):
 
     def __init__(self, pieces: list[tuple[str, float | None]], byte_ids: list[int], n_best: int = 2):
         super().__init__()
+        self.older: dict = {}
         self.pieces, self.byte_ids, self.n_best = pieces, byte_ids, n_best
         spelled = {i: bytes([byte]) for byte, i in enumerate(byte_ids)}
         texts = [p.replace(SPACE_MARK, " ") for p, _ in pieces]
@@ -65,11 +66,15 @@ class Segmenter(dict):
 
     def __missing__(self, word: str) -> tuple[bytes, float, float, tuple[tuple[float, bytes], ...]]:
         """The best segmentation's ids and cost, how much more the next one costs, and all others."""
-        (cost, ids), *others = self.search(word)
-        others = tuple((c - cost, i) for c, i in others)
-        found = (ids, cost, others[0][0] if others else inf, others)
+        found = self.older.get(word)
+        if found is None:
+            (cost, ids), *others = self.search(word)
+            others = tuple((c - cost, i) for c, i in others)
+            found = (ids, cost, others[0][0] if others else inf, others)
         if len(word) <= MAX_CACHED_LENGTH:
+            # A full memory becomes the older one, from which words that are met again return.
             if len(self) >= MAX_CACHED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = found
         return found
