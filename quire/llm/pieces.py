@@ -210,24 +210,27 @@ def encoded(docs: DataFrame, segmenter: Segmenter) -> DataFrame:
         own = shared.value
         # The search makes many small tuples and no cycles, which the collector would visit in vain.
         gc.disable()
-        for batch in batches:
-            # Ids take more room than text, so a batch is returned in smaller ones.
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t.as_py() or "" for t in part.column(1)]
-                found = [own.encode(t) for t in texts]
-                others = [[ids for _, ids in f[1:]] for f in found]
-                inner = lists([ids for o in others for ids in o], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        lists([f[0][1] for f in found], pa.int32()),
-                        lists([np.array([c for c, _ in f]) for f in found], pa.float64()),
-                        pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, others)]), pa.int32()), inner),
-                        pa.array([own.decode(f[0][1]) == t for f, t in zip(found, texts)]),
-                    ],
-                    ["doc_id", "ids", "costs", "other_ids", "restored"],
-                )
+        try:
+            for batch in batches:
+                # Ids take more room than text, so a batch is returned in smaller ones.
+                for at in range(0, batch.num_rows, 500):
+                    part = batch.slice(at, 500)
+                    texts = [t.as_py() or "" for t in part.column(1)]
+                    found = [own.encode(t) for t in texts]
+                    others = [[ids for _, ids in f[1:]] for f in found]
+                    inner = lists([ids for o in others for ids in o], pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column(0),
+                            lists([f[0][1] for f in found], pa.int32()),
+                            lists([np.array([c for c, _ in f]) for f in found], pa.float64()),
+                            pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, others)]), pa.int32()), inner),
+                            pa.array([own.decode(f[0][1]) == t for f, t in zip(found, texts)]),
+                        ],
+                        ["doc_id", "ids", "costs", "other_ids", "restored"],
+                    )
+        finally:
+            gc.enable()
 
     return docs.select("doc_id", "text").mapInArrow(
         rows, f"doc_id {id_type}, ids array<int>, costs array<double>, other_ids array<array<int>>, restored boolean"
