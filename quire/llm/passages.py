@@ -7,8 +7,14 @@ removed. The first occurrence stays, so no sentence disappears from the corpus a
 
 From every sentence the shortest span that starts there and the shortest that ends there
 are taken. Together they cover a shared passage of at least ``span_words`` words up to its
-first and last sentence, while shorter coincidences are left alone. Very long sentences
-are cut into parts, which count as sentences, so a passage without full stops is found too.
+first and last sentence, while shorter coincidences are left alone.
+
+Long sentences are cut into parts, which count as sentences. Of every PART_WORDS neighbouring
+words, the one with the least hash starts a part (winnowing, Schleimer 2003), and the start of
+a sentence is less than any hash. A cut depends on the words around it alone, so a
+passage has the same parts wherever it starts: any shared 50 words hold a common span of 30.
+
+Where a script has no spaces, its characters take the place of words.
 """
 
 from __future__ import annotations
@@ -27,10 +33,17 @@ from xxhash import xxh64_intdigest
 from quire.llm.storage import settled
 
 SPAN_WORDS = 30
-SENTENCE_WORDS = 16
+PART_WORDS = 7
+FILTER_BITS = 26
 
 _SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*|\n\s*")
-_SENTENCE_PART = re.compile(r"(?:\S++\s++){%d}" % SENTENCE_WORDS)
+# Chinese and Japanese characters say about as much as a word each, letters of Thai, Lao, Burmese and Khmer a fifth.
+_LETTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+_UNSPACED = f"{_LETTERS}\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01\uff1f\U00020000-\U0003ffff"
+_LETTER, _ANY_UNSPACED = re.compile(f"[{_LETTERS}]"), re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(r"\S+\s*")
+_WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]\s*|[^\s{_UNSPACED}]+\s*")
+WORD_SIZE = 5
 # An odd base has an inverse modulo 2**64, which moves a span's hash to offset 0.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -44,49 +57,118 @@ class Spans(NamedTuple):
     ends: np.ndarray
 
 
-def sentences(text: str) -> list[str]:
-    """The sentences of a text with the white space after them; joined, they are the text."""
-    found, start = [], 0
-    for end in [m.end() for m in _SENTENCE_END.finditer(text)] + [len(text)]:
-        while start < end:
-            part = _SENTENCE_PART.match(text, start, end)
-            stop = part.end() if part else end
-            found.append(text[start:stop])
-            start = stop
+class Parts(NamedTuple):
+    """A text cut into parts: the hashes of its words, and the borders of parts counted in words and in size.
+
+    The size of a word is WORD_SIZE.
+    """
+
+    hashes: np.ndarray
+    words: np.ndarray
+    sizes: np.ndarray
+
+
+def _of_neighbours(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``choose`` over every PART_WORDS neighbouring values."""
+    found, width = values, 1
+    while width < PART_WORDS:
+        step = min(width, PART_WORDS - width)
+        found, width = choose(found[:-step], found[step:]), width + step
     return found
 
 
+def _least_of_neighbours(values: np.ndarray) -> np.ndarray:
+    """Which values are the least of some PART_WORDS neighbours."""
+    if len(values) < PART_WORDS:
+        return values == 0
+    around = np.zeros(len(values) + PART_WORDS - 1, np.uint64)
+    around[PART_WORDS - 1 : len(values)] = _of_neighbours(np.minimum, values)
+    return values == _of_neighbours(np.maximum, around)
+
+
+def parts_of(text: str) -> Parts:
+    """The sentences of a text, long ones in parts."""
+    unspaced = _ANY_UNSPACED.search(text)
+    words, starts, at = [], [0], 0
+    for end in [m.end() for m in _SENTENCE_END.finditer(text)] + [len(text)]:
+        words += _WORD_OR_CHARACTER.findall(text, at, end) if unspaced else text[at:end].split()
+        starts.append(len(words))
+        at = end
+    if unspaced:
+        words = [w.rstrip() for w in words]
+    n = len(words)
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, n)
+    order = hashes.copy()
+    order[1:] += hashes[:-1] * np.uint64(_BASE)
+    order = (order ^ order >> np.uint64(32)) * np.uint64(_BASE) | np.uint64(1)
+    order[[s for s in starts if s < n]] = 0
+    cuts = np.append(np.flatnonzero(_least_of_neighbours(order)), n)
+    if not unspaced:
+        return Parts(hashes, cuts, cuts * WORD_SIZE)
+    sizes = np.fromiter((1 if _LETTER.match(w) else WORD_SIZE for w in words), np.int64, n)
+    return Parts(hashes, cuts, np.concatenate([[0], np.cumsum(sizes)])[cuts])
+
+
+def pieces(text: str, parts: Parts) -> list[str]:
+    """The text of every part with the white space after it; joined, they are the text."""
+    found = (_WORD_OR_CHARACTER if _ANY_UNSPACED.search(text) else _WORD).finditer(text)
+    starts = [m.start() for m in found]
+    borders = [0, *(starts[w] for w in parts.words[1:-1]), len(text)]
+    return [text[a:b] for a, b in zip(borders, borders[1:])]
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     powers = np.full(count, base, np.uint64)
     powers[:1] = 1
     return np.multiply.accumulate(powers)
 
 
-def spans(parts: list[str], span_words: int) -> Spans:
-    """All spans over the sentences ``parts``; white space between words does not matter."""
-    split = [p.split() for p in parts]
-    total = np.concatenate([[0], np.cumsum([len(w) for w in split], dtype=np.int64)])
-    n = len(parts)
+def spans(parts: Parts, span_words: int) -> Spans:
+    """All spans over the parts of a text; white space between words does not matter."""
+    total, size = parts.sizes, span_words * WORD_SIZE
+    n = len(total) - 1
     at = np.arange(n + 1)
-    ends = np.searchsorted(total, total + span_words)
-    starts = np.searchsorted(total, total - span_words, side="right") - 1
+    ends = np.searchsorted(total, total + size)
+    starts = np.searchsorted(total, total - size, side="right") - 1
     pairs = np.concatenate([(at * (n + 1) + ends)[ends <= n], (starts * (n + 1) + at)[starts >= 0]])
     starts, ends = np.divmod(np.unique(pairs), n + 1)
-    hashed = np.fromiter((xxh64_intdigest(" ".join(w)) for w in split), np.uint64, n)
-    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed * _powers(_BASE, n), dtype=np.uint64)])
-    hashes = (prefix[ends] - prefix[starts]) * _powers(_INVERSE, n + 1)[starts]
+    count = len(parts.hashes)
+    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(parts.hashes * _powers(_BASE, count), dtype=np.uint64)])
+    first, last = parts.words[starts], parts.words[ends]
+    hashes = (prefix[last] - prefix[first]) * _powers(_INVERSE, count + 1)[first]
     return Spans(hashes.view(np.int64), starts, ends)
 
 
-def _span_rows(docs: DataFrame, span_words: int) -> DataFrame:
-    """``hash, doc_id, start, end`` for every span of every document with an id."""
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for the first FILTER_BITS bits of every ``hash``."""
+    words = (
+        hashes.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit"))
+        .groupBy(F.shiftright("bit", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
+        .toArrow()
+    )
+    found = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found.view(np.uint64)
+
+
+def _span_rows(docs: DataFrame, span_words: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """``hash, doc_id, start, end`` for every span of every document with an id.
+
+    With the filter ``wanted``, spans that are surely not in it are left out.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch.column(0), []
             for text in batch.column(1):
-                found.append(spans(sentences(text.as_py() or ""), span_words))
+                own = spans(parts_of(text.as_py() or ""), span_words)
+                if wanted is not None:
+                    bit = own.hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                    known = wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+                    own = Spans(*(c[known] for c in own))
+                found.append(own)
             owner = np.repeat(np.arange(len(found)), [len(f.hashes) for f in found])
             columns = [np.concatenate(c or [np.empty(0, np.int64)]) for c in (list(c) for c in zip(*found))] or [np.empty(0, np.int64)] * 3
             yield pa.RecordBatch.from_arrays(
@@ -100,12 +182,16 @@ def _span_rows(docs: DataFrame, span_words: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
     """``doc_id, hash, start, end, first_id`` of every span that repeats an earlier one."""
-    found = _span_rows(docs, span_words)
     place = F.struct("doc_id", "start")
     # Settled apart from the spans, so that a span found in very many documents can be split over tasks.
-    known = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    known = settled(
+        _span_rows(docs, span_words)
+        .groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where("first != last").select("hash", "first")
+    )
+    # Most spans occur once; the filter keeps them from being sent to the join.
     return (
-        found.join(settled(known.select("hash", "first")), "hash")
+        _span_rows(docs, span_words, _filter_of(known)).join(known, "hash")
         .where(place != F.col("first"))
         .select("doc_id", "hash", "start", "end", F.col("first.doc_id").alias("first_id"))
     )
@@ -119,15 +205,18 @@ def without_spans(text: str | None, hashes, starts, ends, span_words: int) -> tu
     """
     if not text or hashes is None:
         return text, 0
-    parts = sentences(text)
+    parts = parts_of(text)
     own = set(zip(*(c.tolist() for c in spans(parts, span_words))))
-    covered = np.zeros(len(parts) + 1, np.int64)
-    for span in set(zip(hashes.tolist(), starts.tolist(), ends.tolist())) & own:
+    found = set(zip(hashes.tolist(), starts.tolist(), ends.tolist())) & own
+    if not found:
+        return text, 0
+    covered = np.zeros(len(parts.words), np.int64)
+    for span in found:
         covered[span[1]] += 1
         covered[span[2]] -= 1
     gone = np.cumsum(covered)[:-1] > 0
-    removed = sum(len(p.split()) for p, g in zip(parts, gone) if g)
-    return "".join(p for p, g in zip(parts, gone) if not g), removed
+    removed = int(np.diff(parts.sizes)[gone].sum()) // WORD_SIZE
+    return "".join(p for p, g in zip(pieces(text, parts), gone) if not g), removed
 
 
 def drop_repeats(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:

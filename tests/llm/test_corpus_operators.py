@@ -147,9 +147,26 @@ def test_shared_passage_is_cut_out_whole(spark):
         assert row.text == (expected if row.doc_id == 1 else expected.replace(shared + "\n", ""))
 
 
-def test_sentences_join_to_the_text():
-    for text in ["", " ", "a", "A b. C!\n\nd? e " + "x " * 100, "你好。再见！", "y" * 1000, "\n\n. .", prose(2, 500)]:
-        assert "".join(passages.sentences(text)) == text
+def test_parts_join_to_the_text():
+    for text in ["", " ", "a", "A b. C!\n\nd? e " + "x " * 100, "你好。再见！", " 你 a。b", "y" * 1000, "\n\n. .", prose(2, 500)]:
+        assert "".join(passages.pieces(text, passages.parts_of(text))) == text
+
+
+@pytest.mark.parametrize("length", [50, 70])
+def test_passage_is_found_wherever_it_starts_in_a_sentence(spark, length):
+    plain = lambda seed, words: prose(seed, words).replace(".", "")
+    texts = [(i, f"{plain(i, 20 + i)} {plain(1000 + i // 2, length)} {plain(500 + i, 20)}") for i in range(60)]
+    for row in passages.drop_repeats(spark.createDataFrame(texts, "doc_id int, text string")).collect():
+        assert row._repeats.removed_words >= 30 * (row.doc_id % 2) and (row.doc_id % 2 or row.text == texts[row.doc_id][1])
+
+
+def test_text_without_spaces_is_measured_by_characters(spark):
+    pick = random.Random(6)
+    chars = lambda n: "".join(chr(pick.randint(0x4E00, 0x9000)) for _ in range(n))
+    shared = "".join(chars(12) + "。" for _ in range(5))
+    texts = [(i, chars(40) + "。" + shared + chars(40)) for i in range(2)]
+    found = {r.doc_id: r.text for r in passages.drop_repeats(spark.createDataFrame(texts, "doc_id int, text string")).collect()}
+    assert found == {0: texts[0][1], 1: texts[1][1].replace(shared, "")}
 
 
 def test_mix_meets_its_targets(spark, odd_docs, no_docs):
