@@ -4,7 +4,8 @@ Pages of one host come from a common template. Their DOM trees are aligned by si
 matching (Yang 1991): the largest ordered mapping of equal nodes, found by dynamic programming
 over the children. Aligned nodes form the host's wrapper. A node whose text is the same on
 every page is template, one whose text varies is a slot for content. Slots that are menus,
-adverts, forms, comments and the like are told by their element, class, id or role.
+adverts, forms, comments and the like are told by their element, class, id or role. Names can
+mislead (``content-with-sidebar``), so what holds most of a page's varying text stays whatever its name.
 
 Wrappers are summaries of bounded size. Every task first merges the pages it reads, so a host
 with a third of all pages sends no more over the network than any other.
@@ -16,6 +17,7 @@ import json
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -28,6 +30,8 @@ from quire.llm.urls import host_of
 
 MIN_TEMPLATE_PAGES = 10
 MAX_CHILDREN = 64
+# Shorter texts are often links and labels; they tell little about where the article is.
+LONG_TEXT = 80
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -51,6 +55,7 @@ _ENDS = [
     (frozenset({"td", "th"}), frozenset({"tr", "table"})),
     (frozenset({"tr"}), frozenset({"table"})),
 ]
+_CONTAINERS = frozenset("html body main article".split())
 _NOT_CONTENT_TAGS = frozenset("aside button dialog footer form menu nav".split())
 _NOT_CONTENT_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -61,18 +66,17 @@ _NOT_CONTENT_NAMES = frozenset(
 
 
 class Node:
-    """An element: its kind (tag, class and id), its parts in order, and whether it can hold content."""
+    """An element: its kind (tag, class and id), its parts in order, whether it can hold content, and whether its name speaks against it."""
 
-    __slots__ = ("tag", "kind", "parts", "content")
+    __slots__ = ("tag", "kind", "parts", "content", "doubtful")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = [value.strip("\"'").lower() for _, value in _NAMES.findall(attributes)] if attributes else []
         words = {w for name in names for w in re.split(r"[^a-z]+", name)}
         self.tag, self.parts = tag, []
         self.kind = ".".join([tag, *(re.sub(r"\d+", "0", name) for name in names)])
-        self.content = not (
-            tag in _NOT_CONTENT_TAGS or words & _NOT_CONTENT_NAMES or (attributes and _HIDDEN.search(attributes))
-        )
+        self.content = not (tag in _NOT_CONTENT_TAGS or (attributes and _HIDDEN.search(attributes)))
+        self.doubtful = tag not in _CONTAINERS and bool(words & _NOT_CONTENT_NAMES)
 
 
 def parse(page: str) -> Node:
@@ -114,60 +118,84 @@ def _close(stack: list[Node], group: frozenset[str], limits: frozenset[str]) ->
             return
 
 
-def blocks(root: Node) -> Iterator[tuple[str, str]]:
-    """``(path, text)`` of every block of content in page order, white space made single.
+class Block(NamedTuple):
+    """A text with single white space, its path, and the doubtful elements, articles and ``main`` around it."""
 
-    Content is what articles hold, or else ``main``, or else the whole page.
-    """
-    for tag in ("article", "main", "html"):
-        roots = list(_outermost(root, tag, ""))
-        if roots:
-            break
-    for path, node in roots:
-        for at, parts in _blocks(node, path):
-            text = " ".join(unescape("".join(parts)).split())
-            if text:
-                yield at, text
-
-
-def _outermost(node: Node, tag: str, path: str) -> Iterator[tuple[str, Node]]:
-    if node.content:
-        path = f"{path}/{node.kind}"
-        if node.tag == tag:
-            yield path, node
-        else:
-            for part in node.parts:
-                if isinstance(part, Node):
-                    yield from _outermost(part, tag, path)
+    path: str
+    text: str
+    around: tuple[Node, ...]
+
+
+def blocks(root: Node) -> Iterator[Block]:
+    """Every block of a page in order, those in doubtful elements included."""
+    for path, parts, around in _blocks(root, f"/{root.kind}"):
+        text = " ".join(unescape("".join(parts)).split())
+        if text:
+            yield Block(path, text, around)
 
 
-def _blocks(top: Node, path: str) -> Iterator[tuple[str, list[str]]]:
+def _is_label(node: Node) -> bool:
+    """Whether an element within a line holds neither blocks nor a long text."""
+    length, stack = 0, [node]
+    while stack:
+        for part in stack.pop().parts:
+            if isinstance(part, str):
+                length += len(part)
+            elif part.tag in _INLINE:
+                stack.append(part)
+            else:
+                return part.tag in _VOID
+    return length < LONG_TEXT
+
+
+def _blocks(top: Node, path: str) -> Iterator[tuple[str, list[str], tuple[Node, ...]]]:
     """Texts between the borders of blocks; a stack of iterators, as pages can nest deeply."""
     held: list[str] = []
-    stack = [(path, top, iter(top.parts))]
+    stack = [(path, top, iter(top.parts), (), True)]
     while stack:
-        path, node, parts = stack[-1]
+        path, node, parts, around, bordered = stack[-1]
         for part in parts:
             if isinstance(part, str):
                 held.append(part)
-            elif part.tag in ("br", "td", "th"):
+                continue
+            if part.tag in ("br", "td", "th"):
                 held.append(" ")
-                stack.append((path, part, iter(part.parts)))
-                break
-            elif part.content:
-                if part.tag not in _INLINE:
-                    yield path, held
-                    held, inner = [], f"{path}/{part.kind}"
-                else:
-                    inner = path
-                stack.append((inner, part, iter(part.parts)))
+                stack.append((path, part, iter(part.parts), around, False))
                 break
+            inline = part.tag in _INLINE
+            if not part.content or (inline and part.doubtful and _is_label(part)):
+                continue
+            within = (*around, part) if part.doubtful or part.tag in ("article", "main") else around
+            border = not inline or part.doubtful
+            if border:
+                yield path, held, around
+                held = []
+            stack.append((f"{path}/{part.kind}" if border else path, part, iter(part.parts), within, border))
+            break
         else:
             stack.pop()
-            if node.tag not in _INLINE:
-                yield path, held
+            if bordered:
+                yield path, held, around
                 held = []
-    yield path, held
+
+
+def _content(found: list[Block], varying: list[Block]) -> Iterator[Block]:
+    """The blocks of the articles, or else of ``main``, or else all, without doubtful elements.
+
+    A doubtful element stays if it holds most of the ``varying`` text.
+    """
+    telling = [b for b in varying if len(b.text) >= LONG_TEXT] or varying
+    sizes: dict[Node, int] = {}
+    for block in telling:
+        for node in block.around:
+            sizes[node] = sizes.get(node, 0) + len(block.text)
+    most = sum(len(b.text) for b in telling) / 2
+    kept = [b for b in found if not any(n.doubtful and sizes.get(n, 0) <= most for n in b.around)]
+    for tag in ("article", "main"):
+        inside = [b for b in kept if any(n.tag == tag for n in b.around)]
+        if inside:
+            return iter(inside)
+    return iter(kept)
 
 
 # A wrapper node is [kind, pages, text, children]. Its text is the hash of the only text seen
@@ -178,7 +206,7 @@ VARIES = "*"
 def wrapper_of(page: str) -> list:
     """The wrapper of a single page: its blocks as a tree, with neighbours of one kind folded into one node."""
     top = ["", 1, None, []]
-    for path, text in blocks(parse(page)):
+    for path, text, _ in blocks(parse(page)):
         node = top
         for kind in path.split("/")[1:]:
             if not node[3] or node[3][-1][0] != kind:
@@ -266,8 +294,10 @@ def _wrappers(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     """The page's content, blocks joined by an empty line, without the template's constant texts."""
-    found = blocks(parse(page or ""))
-    return "\n\n".join(t for path, t in found if not template or f"{path} {xxh64_intdigest(t):x}" not in template)
+    found = list(blocks(parse(page or "")))
+    varying = [b for b in found if not template or f"{b.path} {xxh64_intdigest(b.text):x}" not in template]
+    own = set(map(id, varying))
+    return "\n\n".join(b.text for b in _content(found, varying) if id(b) in own)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -255,6 +255,18 @@ def test_main_text_of_made_up_pages(spark, tag):
     assert html.extracted(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><p>{}</p></body>',
+    '<div class="content-with-sidebar"><h1>{}</h1><div class=sidebar>links</div></div>',
+    '<article class="post tag-social"><p>{}</p></article><div class=ad>Buy</div>',
+    '<main id=search><p>{}</p></main>',
+    '<div class="related"><article>Teaser</article></div><main><p>{}</p></main>',
+    '<span class="post-social">{}</span><p class=share>Tell</p>',
+])
+def test_names_do_not_drop_what_holds_the_article(page):
+    assert html.main_text(page.format(prose(1, 40))) == prose(1, 40)
+
+
 def test_wrapper_tells_constant_texts_from_slots():
     pages = [f"<article><p class=tag>Same</p><p>{n}</p>" + "<p class=x>odd</p>" * (n == 3) + "</article>" for n in range(10)]
     wrapper = html.wrapper_of(pages[0])
