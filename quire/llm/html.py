@@ -198,22 +198,26 @@ def _content(found: list[Block], varying: list[Block]) -> Iterator[Block]:
     return iter(kept)
 
 
-# A wrapper node is [kind, pages, text, children]. Its text is the hash of the only text seen
-# there, None without text, and VARIES for a slot.
+# A wrapper node is [kind, pages, text, children, contents]. Its text is the hash of the only text
+# seen there, None without text, and VARIES for a slot. Contents are hashes of up to
+# MIN_TEMPLATE_PAGES different articles with that text, so copies of a page count once.
 VARIES = "*"
 
 
 def wrapper_of(page: str) -> list:
     """The wrapper of a single page: its blocks as a tree, with neighbours of one kind folded into one node."""
-    top = ["", 1, None, []]
-    for path, text, _ in blocks(parse(page)):
+    top = ["", 1, None, [], []]
+    found = list(blocks(parse(page)))
+    article = f"{xxh64_intdigest(chr(10).join(b.text for b in _content(found, found))):x}"
+    for path, text, _ in found:
         node = top
         for kind in path.split("/")[1:]:
             if not node[3] or node[3][-1][0] != kind:
-                node[3].append([kind, 1, None, []])
+                node[3].append([kind, 1, None, [], []])
             node = node[3][-1]
         mark = f"{xxh64_intdigest(text):x}"
         node[2] = mark if node[2] in (None, mark) else VARIES
+        node[4] = [] if node[2] == VARIES else [article]
     return top
 
 
@@ -256,14 +260,15 @@ def merged(a: list, b: list) -> list:
             least = sorted((n[1] for n in children), reverse=True)[MAX_CHILDREN]
             children = [n for n in children if n[1] > least]
     text = b[2] if a[2] is None else a[2] if b[2] in (None, a[2]) else VARIES
-    return [a[0], a[1] + b[1], text, children]
+    contents = [] if text == VARIES else sorted({*a[4], *b[4]})[:MIN_TEMPLATE_PAGES]
+    return [a[0], a[1] + b[1], text, children, contents]
 
 
 def constant_texts(wrapper: list, path: str = "") -> Iterator[str]:
-    """``path hash`` of the wrapper's template nodes: one text on all of at least MIN_TEMPLATE_PAGES pages."""
+    """``path hash`` of the wrapper's template nodes: one text on all of at least MIN_TEMPLATE_PAGES different pages."""
     for node in wrapper[3]:
         at = f"{path}/{node[0]}"
-        if node[2] not in (None, VARIES) and node[1] >= MIN_TEMPLATE_PAGES:
+        if node[2] not in (None, VARIES) and len(node[4]) >= MIN_TEMPLATE_PAGES:
             yield f"{at} {node[2]}"
         yield from constant_texts(node, at)
 
@@ -293,11 +298,16 @@ def _wrappers(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The page's content, blocks joined by an empty line, without the template's constant texts."""
+    """The page's content, blocks joined by an empty line, without the template's texts before and after it.
+
+    A constant text among varying ones, such as the heading of a section, belongs to the article.
+    """
     found = list(blocks(parse(page or "")))
     varying = [b for b in found if not template or f"{b.path} {xxh64_intdigest(b.text):x}" not in template]
     own = set(map(id, varying))
-    return "\n\n".join(b.text for b in _content(found, varying) if id(b) in own)
+    content = list(_content(found, varying))
+    slots = [at for at, b in enumerate(content) if id(b) in own]
+    return "\n\n".join(b.text for b in content[slots[0] : slots[-1] + 1]) if slots else ""
 
 
 def extracted(pages: DataFrame) -> DataFrame:

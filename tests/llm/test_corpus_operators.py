@@ -276,6 +276,18 @@ def test_wrapper_tells_constant_texts_from_slots():
     assert html.main_text(pages[4], frozenset(html.constant_texts(wrapper))) == "4"
 
 
+def test_headings_and_copies_are_not_template():
+    def texts(pages):
+        wrapper = html.wrapper_of(pages[0])
+        for page in pages[1:]:
+            wrapper = html.merged(wrapper, html.wrapper_of(page))
+        return [html.main_text(page, frozenset(html.constant_texts(wrapper))) for page in pages]
+
+    recipe = "<div>Site</div><h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</ul><div class=end>Legal</div>"
+    assert texts([recipe.format(n) for n in range(12)]) == [f"Cake {n}\n\nIngredients\n\n{n} eggs" for n in range(12)]
+    assert texts(["<article><h1>Title</h1><p>Story</p></article>"] * 12) == ["Title\n\nStory"] * 12
+
+
 def test_url_rules_and_parts(spark):
     urls_and_verdicts = [
         ("https://www.EXAMPLE.com/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
