@@ -41,6 +41,8 @@ _MARKUP = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_TITLE = re.compile(r"/h[12](?:\.[^/]*)?$")
+_PAGE_TITLE = re.compile(r"/h1(?:\.[^/]*)?$")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -182,7 +184,8 @@ def _blocks(top: Node, path: str) -> Iterator[tuple[str, list[str], tuple[Node,
 def _content(found: list[Block], varying: list[Block]) -> Iterator[Block]:
     """The blocks of the articles, or else of ``main``, or else all, without doubtful elements.
 
-    A doubtful element stays if it holds most of the ``varying`` text.
+    A doubtful element stays if it holds most of the ``varying`` text. Articles or ``main`` must hold
+    most of it too, with all long texts and the title.
     """
     telling = [b for b in varying if len(b.text) >= LONG_TEXT] or varying
     sizes: dict[Node, int] = {}
@@ -190,11 +193,26 @@ def _content(found: list[Block], varying: list[Block]) -> Iterator[Block]:
         for node in block.around:
             sizes[node] = sizes.get(node, 0) + len(block.text)
     most = sum(len(b.text) for b in telling) / 2
-    kept = [b for b in found if not any(n.doubtful and sizes.get(n, 0) <= most for n in b.around)]
+    # An article with the page's title settles where the story is; long adverts beside a short one stay out.
+    titles = [b.around for b in varying if _PAGE_TITLE.search(b.path) and any(n.tag == "article" for n in b.around)]
+    beside = lambda node, around: titles and not any(node in t for t in titles) and all(n.tag != "article" for n in around)
+    kept = [
+        b for b in found if not any(n.doubtful and (sizes.get(n, 0) <= most or beside(n, b.around)) for n in b.around)
+    ]
+    own = set(map(id, varying))
+    slots = [b for b in kept if id(b) in own]
     for tag in ("article", "main"):
-        inside = [b for b in kept if any(n.tag == tag for n in b.around)]
-        if inside:
-            return iter(inside)
+        held = [any(n.tag == tag for n in b.around) for b in slots]
+        outside = [b for b, h in zip(slots, held) if not h]
+        titled = any(h and _TITLE.search(b.path) for b, h in zip(slots, held))
+        above = slots[: held.index(True)] if True in held else slots
+        if (
+            len(outside) < len(slots)
+            and 2 * sum(len(b.text) for b in outside) <= sum(len(b.text) for b in slots)
+            and not any(len(b.text) >= LONG_TEXT for b in outside)
+            and (titled or not any(_TITLE.search(b.path) for b in above))
+        ):
+            return (b for b in kept if any(n.tag == tag for n in b.around))
     return iter(kept)
 
 

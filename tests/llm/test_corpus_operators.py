@@ -276,6 +276,21 @@ def test_wrapper_tells_constant_texts_from_slots():
     assert html.main_text(pages[4], frozenset(html.constant_texts(wrapper))) == "4"
 
 
+@pytest.mark.parametrize("page", [
+    "<div><p>{0}</p><p>{1}</p></div><article>Teaser</article>",
+    "<main><p>{0}</p><p>{1}</p><article>Teaser</article></main><div>Outside</div>",
+    "<h1>{0}</h1><article><p>{1}</p></article>",
+    "<p>{0}</p><article><h1>Title</h1><p>{1}</p></article>",
+])
+def test_article_element_does_not_hide_the_rest_of_the_story(page):
+    found = html.main_text(page.format(prose(1, 40), prose(2, 40)))
+    assert prose(1, 40) in found and prose(2, 40) in found and "Outside" not in found
+
+
+def test_long_advert_beside_a_short_article_stays_out():
+    assert html.main_text(f"<div class=ad>{prose(1, 40)}</div><article><h1>Title</h1><p>Short</p></article>") == "Title\n\nShort"
+
+
 def test_headings_and_copies_are_not_template():
     def texts(pages):
         wrapper = html.wrapper_of(pages[0])
