@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["text_files", "file_changes", "search_log", "index_lines", "query_set", "judgments", "documents"]
+TABLES = ["text_files", "file_changes", "search_log", "index_lines", "query_set", "judgments", "documents", "labels"]
 
 
 def normalize(v):
