@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.centroids import clustered
+from quire.llm.filter_audit import filter_audit
 from quire.llm.fingerprints import fingerprints
 from quire.llm.html import extracted
 from quire.llm.licenses import license_notices
+from quire.llm.minhash import minhash_groups
 from quire.llm.mixing import mix_plan
 from quire.llm.passages import drop_repeats
 from quire.llm.pieces import encoded, load_segmenter
@@ -84,3 +87,19 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{output_dir(spark)}/shards-{uuid.uuid4().hex}"
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return read_shards(spark, write_shards(_table(spark, tables_dir, "documents"), path, ranks))
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds from centroids drawn by a hash of the ids."""
+    return clustered(_table(spark, tables_dir, "embeddings"), clusters=16, rounds=3, dimensions=64, scale=64, seed=1)
+
+
+def minhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's near-duplicate group by the overlap of its four-word shingles, and whether it is the one to keep."""
+    found = minhash_groups(_table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, at every step of each of their orders."""
+    return filter_audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
