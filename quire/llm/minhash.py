@@ -6,7 +6,7 @@ into bands, and texts that agree in a whole band meet in a bucket. Pairs from th
 checked on the signatures first and then on their full sets, and linked documents are grouped
 by alternating large-star and small-star.
 
-A bucket does not give all its pairs. Its most copied member leads it and is compared with all
+A bucket does not give all its pairs. Its first member leads it and is compared with all
 others, which as a rule links them all. Only where members of a bucket are still in different
 groups are more of them compared, ever more at a time, until every pair from different groups
 has been: no link between groups is lost, and a group of n near copies costs n checks.
@@ -32,6 +32,8 @@ BANDS, BAND_ROWS = 32, 5
 MIN_AGREEMENT = 0.6
 FIRST_LEADERS, MORE_LEADERS = 64, 16
 MEMBERS_PER_TASK = 2000
+# So few pairs are sent to all tasks instead of sending all texts to them.
+BROADCAST_PAIRS = 500_000
 
 _BLOCK = 512
 _BASE = 0x9E3779B97F4A7C15
@@ -110,78 +112,78 @@ def _agree(a: Column, b: Column) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``leader, member``) whose full sets overlap by at least ``percent``.
+    """The ``pairs`` of ids (``leader, member``) whose full sets overlap by at least ``percent``.
 
     Texts are sent once for each pair's member and once for each leader and
     MEMBERS_PER_TASK of its members, so a leader of very many is compared by many tasks.
     """
-    known = sets.select(F.col("set_key").alias("leader"), F.col("signature").alias("a"), F.col("doc_id").alias("leader_id"))
-    other = sets.select(F.col("set_key").alias("member"), F.col("signature").alias("b"), F.col("doc_id").alias("member_id"))
+    side = lambda name: sets.select(
+        F.col("doc_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("set_key", "n_shingles", "signature"))
+    )
+    n = [F.col("leader_n_shingles"), F.col("member_n_shingles")]
     likely = settled(
-        pairs.join(known, "leader").join(other, "member").where(_agree(F.col("a"), F.col("b")))
-        .select("leader", "member", "leader_id", "member_id")
+        pairs.join(side("leader"), "leader").join(side("member"), "member")
+        .where((100 * F.least(*n) >= percent * F.greatest(*n)) & _agree(F.col("leader_signature"), F.col("member_signature")))
+        .select("leader", "member", "leader_set_key", "member_set_key")
     )
     tasks = likely.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
     dealt = likely.join(tasks, "leader").withColumn("task", F.pmod(F.xxhash64("member"), "tasks"))
-    wanted = dealt.select("leader", "task", "member", F.col("member_id").alias("doc_id")).unionByName(
-        dealt.select("leader", "task", F.col("leader").alias("member"), F.col("leader_id").alias("doc_id")).distinct()
+    to_read = lambda name: dealt.select(
+        "leader_set_key", "leader", "task", F.col(name).alias("doc_id"), F.col(f"{name}_set_key").alias("set_key")
     )
+    wanted = to_read("member").unionByName(to_read("leader").distinct())
+    if likely.count() <= BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, own = None, np.empty(0, np.uint64)
         for batch in batches:
-            found = []
-            for key, member, text in zip(*(batch.column(c) for c in ("leader", "member", "text"))):
-                key, member = key.as_py(), member.as_py()
-                if member != key and leader != key:
-                    continue
+            a, b = [], []
+            for leader_key, leader_id, doc_id, key, text in zip(*batch.columns):
+                leader_key, key = leader_key.as_py(), key.as_py()
                 shingles = shingle_set(text.as_py(), shingle_words)
-                # Rows that repeat an id with another text are not the ones meant.
-                if xxh3_128_digest(shingles.tobytes()) != member:
+                # An id that occurs with several texts brings them all; only one is meant.
+                if xxh3_128_digest(shingles.tobytes()) != key:
                     continue
-                if member == key:
+                if key == leader_key:
                     leader, own = key, shingles
-                    continue
-                shared = len(np.intersect1d(own, shingles, assume_unique=True))
-                if 100 * shared >= percent * (len(own) + len(shingles) - shared):
-                    found.append((key, member))
-            a, b = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["leader", "member"])
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    met = texts.repartition("leader", "task").sortWithinPartitions("leader", "task", F.col("member") != F.col("leader"))
-    return met.select("leader", "member", "text").mapInArrow(compared, "leader binary, member binary")
+                elif leader == leader_key:
+                    shared = len(np.intersect1d(own, shingles, assume_unique=True))
+                    if 100 * shared >= percent * (len(own) + len(shingles) - shared):
+                        a.append(leader_id), b.append(doc_id)
+            ids = batch.schema.field("leader").type
+            yield pa.RecordBatch.from_arrays([pa.array(a, ids), pa.array(b, ids)], ["leader", "member"])
+
+    # The leader's text comes first in its group.
+    group = ["leader_set_key", "task"]
+    met = docs.select("doc_id", "text").join(wanted, "doc_id").repartition(*group)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        met.sortWithinPartitions(*group, F.col("set_key") != F.col("leader_set_key"))
+        .select("leader_set_key", "leader", "doc_id", "set_key", "text")
+        .mapInArrow(compared, f"leader {id_type}, member {id_type}")
+    )
 
 
 def _apart(members: DataFrame, groups: DataFrame, compared: int) -> DataFrame:
     """Members of the buckets with several groups, but for buckets whose pairs have all been compared.
 
-    ``place`` spreads a bucket's members evenly over its size. With the first leader, those
-    below ``compared`` have met all others.
+    ``place`` spreads a bucket's members evenly over its size; those below ``compared`` have
+    met all others, and so has the first leader.
     """
-    grouped = members.where(F.col("size") > F.greatest(F.lit(2), F.lit(compared))).join(
+    grouped = members.where(F.col("size") > max(2, compared)).join(
         groups.withColumnRenamed("node", "member"), "member", "left"
     ).withColumn("component", F.coalesce("component", "member"))
     several = grouped.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     place = F.pmod(F.xxhash64("member"), "size")
-    return settled(grouped.join(several.select("bucket"), "bucket").withColumn("place", place))
+    return settled(grouped.join(several.select("bucket"), "bucket").where("member != leader").withColumn("place", place))
 
 
-def _pairs_between_groups(apart: DataFrame, low: int, high: int, percent: int) -> DataFrame:
-    """Pairs of a bucket's members at the places from ``low`` to ``high`` with those after them, from different groups.
-
-    Sets of too different sizes cannot overlap enough and are left out.
-    """
-    rest = apart.where("member != leader")
-    a = rest.where(F.col("place").between(low, high - 1)).select(
-        "bucket", F.struct("place", "member").alias("a"), F.col("component").alias("group_a"), F.col("n_shingles").alias("n_a")
-    )
-    b = rest.select(
-        "bucket", F.struct("place", "member").alias("b"), F.col("component").alias("group_b"), F.col("n_shingles").alias("n_b")
-    )
-    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    met = a.join(b, "bucket").where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & alike)
-    return met.select(F.col("a.member").alias("leader"), F.col("b.member").alias("member"))
+def _pairs_between_groups(apart: DataFrame, low: int, high: int) -> DataFrame:
+    """Pairs from different groups of a bucket: its members at the places from ``low`` to ``high``, and those after them."""
+    side = lambda name: apart.select("bucket", F.struct("place", "member").alias(name), F.col("component").alias(f"{name}_group"))
+    met = side("a").where(F.col("a.place").between(low, high - 1)).join(side("b"), "bucket")
+    return met.where("a < b and a_group != b_group").select(F.col("a.member").alias("leader"), F.col("b.member").alias("member"))
 
 
 def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -191,40 +193,32 @@ def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -
     their union (80 or more; the bands are made for that). ``component_id`` is the smallest id
     reachable over such links, the row's own included. Texts that are null or without words
     have no shingles and stand alone, and so do rows with a null id. Repeated rows stay
-    repeated, and other columns are ignored.
+    repeated, and other columns are ignored. An id that comes with several texts, and is the
+    smallest of each, links them.
     """
     sketches = settled(_sketches(docs, shingle_words))
-    # Equal sets are one node from here on, named by the smallest id.
+    # Equal sets are one from here on, named by the smallest id.
     sets = settled(
         sketches.where("set_key is not null and doc_id is not null").groupBy("set_key")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("s"))
-        .select("set_key", "copies", "s.*")
-    )
-    met = sets.select(F.explode("bands").alias("bucket"), F.struct("copies", "set_key").alias("node"), "n_shingles")
-    lead = met.groupBy("bucket").agg(F.count("*").alias("size"), F.max("node").alias("leader")).where("size > 1")
-    members = settled(
-        met.join(lead, "bucket").select(
-            "bucket", "size", "n_shingles", F.col("node.set_key").alias("member"), F.col("leader.set_key").alias("leader")
-        )
+        .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("s"))
+        .select("set_key", "s.*")
     )
+    met = sets.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("member"))
+    lead = met.groupBy("bucket").agg(F.count("*").alias("size"), F.min("member").alias("leader")).where("size > 1")
+    members = settled(met.join(lead, "bucket"))
     confirmed = lambda pairs: settled(_confirmed(pairs.distinct(), sets, docs, shingle_words, percent))
     links = confirmed(members.where("member != leader").select("leader", "member"))
     groups = connected_components(links)
     low, high = 0, FIRST_LEADERS
-    while True:
-        apart = _apart(members, groups, low)
-        if apart.isEmpty():
-            break
-        more = confirmed(_pairs_between_groups(apart, low, high, percent))
+    while not (apart := _apart(members, groups, low)).isEmpty():
+        more = confirmed(_pairs_between_groups(apart, low, high))
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(links)
         low, high = high, high * MORE_LEADERS
-    placed = sets.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
+    named = sets.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
+        "set_key", F.coalesce("component", "node").alias("component_id")
     )
-    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = placed.join(smallest, "component").select("set_key", "component_id")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         "doc_id", "n_shingles", own.alias("component_id")

@@ -113,7 +113,8 @@ def test_minhash_groups_of_odd_rows(spark):
     rows = [(5, long), (3, long + " end"), (None, long), (5, "other words are here now"), (5, long), (9, "Other words are here now"), (None, None)]
     docs = spark.createDataFrame([(*r, None, None, None, None) for r in rows], DOCS)
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in minhash.minhash_groups(docs).collect())
-    assert found == [(0, 0), (0, 0), (3, 3), (5, 3), (5, 3), (5, 5), (9, 5)]
+    # Id 5 is the smallest with either text, so its copies belong to one group.
+    assert found == [(0, 0), (0, 0), (3, 3), (5, 3), (5, 3), (5, 3), (9, 3)]
     assert minhash.minhash_groups(docs.limit(0)).count() == 0
 
 
