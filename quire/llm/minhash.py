@@ -6,8 +6,8 @@ into bands, and texts that agree in a whole band meet in a bucket. Pairs from th
 checked on the signatures first and then on their full sets, and linked documents are grouped
 by alternating large-star and small-star.
 
-A bucket does not give all its pairs. Its first member leads it and is compared with all
-others, which as a rule links them all. Only where members of a bucket are still in different
+A bucket does not give all its pairs. The member that meets most others, over all its buckets,
+leads it and is compared with the rest, which as a rule links them all. Only where members of a bucket are still in different
 groups are more of them compared, ever more at a time, until every pair from different groups
 has been: no link between groups is lost, and a group of n near copies costs n checks.
 """
@@ -165,7 +165,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words
     )
 
 
-def _apart(members: DataFrame, groups: DataFrame, compared: int) -> DataFrame:
+def _apart(members: DataFrame, groups: DataFrame, sets: DataFrame, compared: int) -> DataFrame:
     """Members of the buckets with several groups, but for buckets whose pairs have all been compared.
 
     ``place`` spreads a bucket's members evenly over its size; those below ``compared`` have
@@ -176,14 +176,21 @@ def _apart(members: DataFrame, groups: DataFrame, compared: int) -> DataFrame:
     ).withColumn("component", F.coalesce("component", "member"))
     several = grouped.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     place = F.pmod(F.xxhash64("member"), "size")
-    return settled(grouped.join(several.select("bucket"), "bucket").where("member != leader").withColumn("place", place))
+    rest = grouped.join(several.select("bucket"), "bucket").where("member != leader").withColumn("place", place)
+    return settled(rest.join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member"))
 
 
-def _pairs_between_groups(apart: DataFrame, low: int, high: int) -> DataFrame:
-    """Pairs from different groups of a bucket: its members at the places from ``low`` to ``high``, and those after them."""
-    side = lambda name: apart.select("bucket", F.struct("place", "member").alias(name), F.col("component").alias(f"{name}_group"))
+def _pairs_between_groups(apart: DataFrame, low: int, high: int, percent: int) -> DataFrame:
+    """Pairs from different groups of a bucket: its members at the places from ``low`` to ``high``, and those after them.
+
+    Sets of too different sizes cannot overlap enough and are left out.
+    """
+    side = lambda name: apart.select(
+        "bucket", F.struct("place", "member").alias(name), F.col("component").alias(f"{name}_group"), F.col("n_shingles").alias(f"{name}_n")
+    )
     met = side("a").where(F.col("a.place").between(low, high - 1)).join(side("b"), "bucket")
-    return met.where("a < b and a_group != b_group").select(F.col("a.member").alias("leader"), F.col("b.member").alias("member"))
+    alike = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    return met.where("a < b and a_group != b_group").where(alike).select(F.col("a.member").alias("leader"), F.col("b.member").alias("member"))
 
 
 def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -204,14 +211,17 @@ def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -
         .select("set_key", "s.*")
     )
     met = sets.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("member"))
-    lead = met.groupBy("bucket").agg(F.count("*").alias("size"), F.min("member").alias("leader")).where("size > 1")
-    members = settled(met.join(lead, "bucket"))
+    shared = settled(met.join(met.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"))
+    # The text that others were copied from meets more of them than they meet each other, so it leads.
+    central = shared.groupBy("member").agg(F.sum("size").alias("met"))
+    lead = shared.join(central, "member").groupBy("bucket").agg(F.max(F.struct("met", "member")).alias("lead"))
+    members = settled(shared.join(lead, "bucket").select("bucket", "size", "member", F.col("lead.member").alias("leader")))
     confirmed = lambda pairs: settled(_confirmed(pairs.distinct(), sets, docs, shingle_words, percent))
     links = confirmed(members.where("member != leader").select("leader", "member"))
     groups = connected_components(links)
     low, high = 0, FIRST_LEADERS
-    while not (apart := _apart(members, groups, low)).isEmpty():
-        more = confirmed(_pairs_between_groups(apart, low, high))
+    while not (apart := _apart(members, groups, sets, low)).isEmpty():
+        more = confirmed(_pairs_between_groups(apart, low, high, percent))
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(links)
