@@ -75,8 +75,16 @@ def phrase_documents(
         .select("phrase_key", doc, "k")
     )
     # Phase 2: position arrays of every word, for complete candidates only.
-    all_words = rated.select("phrase_key", "offset", "term")
-    found = complete.join(all_words, "phrase_key").join(postings.select("term", doc, "positions"), ["term", doc])
+    multi_docs = phrase_starts(complete.select("phrase_key", doc), phrases, postings, doc).select("phrase_key", doc)
+    return single_docs.unionByName(multi_docs)
+
+
+def phrase_starts(pairs: DataFrame, phrases: DataFrame, postings: DataFrame, doc: str = "doc_name") -> DataFrame:
+    """``phrase_key, doc, starts array<int>``: where the phrases of ``pairs`` (``phrase_key, doc``) begin.
+
+    Pairs whose document does not hold the phrase have no row.
+    """
+    found = pairs.join(_phrase_words(phrases), "phrase_key").join(postings.select("term", doc, "positions"), ["term", doc])
     grouped = found.groupBy("phrase_key", doc).agg(
         F.first("k").alias("k"), F.collect_list(F.struct("offset", "positions")).alias("w")
     )
@@ -84,8 +92,8 @@ def phrase_documents(
         "phrase_key", doc, "k", F.transform("w", lambda x: F.transform(x["positions"], lambda p: p - x["offset"])).alias("s")
     )
     starts = F.aggregate(F.slice("s", 2, 1 << 30), F.element_at("s", 1), lambda acc, x: F.array_intersect(acc, x))
-    multi_docs = shifted.where((F.size("s") == F.col("k")) & (F.size(starts) > 0)).select("phrase_key", doc)
-    return single_docs.unionByName(multi_docs)
+    complete = shifted.where(F.size("s") == F.col("k")).select("phrase_key", doc, starts.alias("starts"))
+    return complete.where(F.size("starts") > 0)
 
 
 def term_documents(phrases: DataFrame, postings: DataFrame, doc: str = "doc_name") -> DataFrame:

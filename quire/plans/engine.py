@@ -150,6 +150,11 @@ class SearchIndex:
         products, _ = self.products(clauses, key)
         return ranking.cosine_scores(products, key, self.doc)
 
+    def search_top_k(self, clauses: DataFrame, key: Sequence[str], k: int) -> DataFrame:
+        """The k best matches of every query: ``key..., doc, score, rank``."""
+        order = [ranking.score_order(), *self.doc_order()]
+        return ranking.top_k(self._scores(clauses, list(key)), key, order, k)
+
     def search_strings_top_k(
         self, queries: DataFrame, k: int, key: Sequence[str] = ("query_id",), query: str = "query"
     ) -> DataFrame:
@@ -158,9 +163,7 @@ class SearchIndex:
         key = list(key)
         asked = queries.where(F.col(query).isNotNull()).select(*key, query)
         clauses = parse_clauses(asked.select(query).distinct(), [query], query)
-        scores = self._scores(clauses, [query])
-        best = ranking.top_k(scores, [query], [ranking.score_order(), *self.doc_order()], k)
-        return self._to_askers(asked, best, key, query)
+        return self._to_askers(asked, self.search_top_k(clauses, [query], k), key, query)
 
     def search_one(self, query: str) -> DataFrame:
         """Rank the corpus for one query string: ``doc, score, rank``.

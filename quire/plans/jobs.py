@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import tokens
 from quire.operators import changes as ch
-from quire.operators import evaluation, indexing, matching, search_logs, weighting
+from quire.operators import evaluation, excerpts, indexing, known_items, matching, search_logs, spelling, weighting
 from quire.operators.queries import parse_clauses
 from quire.plans.engine import SearchIndex
-from quire.session import output_dir
+from quire.session import output_dir, settled
 from quire.sources import index_text, tables
 from quire.sources.corpus import corpus_from_files, corpus_from_table
 from quire.sources.postings_store import PostingsStore
@@ -326,6 +326,30 @@ def search_top_k(spark, tables_dir, k: int = 10):
     return idx.search_strings_top_k(searches.select("query_id", "query"), k)
 
 
+def results_page(spark, tables_dir, k: int = 10, passage_tokens: int = 20):
+    """The ten best documents of every logged query string, each with the passage that shows the match, as a table."""
+    docs = corpus(spark, tables_dir)
+    idx = SearchIndex.from_corpus(docs).persist()
+    strings = table(spark, tables_dir, "search_log").select("query").where(F.col("query").isNotNull()).distinct()
+    clauses = parse_clauses(strings, ["query"])
+    best = settled(idx.search_top_k(clauses, ["query"], k))
+    starts = excerpts.passage_starts(best, clauses, idx.postings, "query", "doc_name", passage_tokens)
+    pages = best.join(starts, ["query", "doc_name"])
+    shown = excerpts.passages(starts, docs, "doc_name", passage_tokens)
+    path = _out(spark, "results_pages")
+    tables.publish(
+        pages.join(shown, ["doc_name", "start_pos"])
+        .select("query", F.col("rank").cast("int"), "doc_name", "score", F.col("start_pos").cast("int"), "passage"),
+        path,
+    )
+    return tables.read_current(spark, path)
+
+
+def known_item_search(spark, tables_dir):
+    """Where every document ranks in a search for its own three most characteristic terms."""
+    return known_items.known_item_ranks(SearchIndex.from_corpus(documents(spark, tables_dir), "doc_id").persist())
+
+
 def explain_scores(spark, tables_dir):
     """The product table of every benchmark query: per-term contributions and per-document totals."""
     idx = file_index(spark, tables_dir)
@@ -383,6 +407,14 @@ def query_term_coverage(spark, tables_dir):
     return search_logs.query_term_coverage(_searches(spark, tables_dir), idx.term_stats)
 
 
+def spelling_suggestions(spark, tables_dir):
+    """Up to three corpus words for every searched word that the corpus lacks."""
+    stats = SearchIndex.from_corpus(corpus(spark, tables_dir)).term_stats
+    unknown = search_logs.query_term_coverage(_searches(spark, tables_dir), stats).where(~F.col("known"))
+    found = spelling.suggestions(unknown, stats).join(unknown.select("term", "searches"), "term")
+    return found.select("term", "rank", "suggestion", "distance", "df", "searches")
+
+
 def failed_search_rewrites(spark, tables_dir):
     """What users searched for with success, later in the session, after a search that found nothing."""
     return search_logs.failed_search_rewrites(file_index(spark, tables_dir), _searches(spark, tables_dir))
@@ -557,6 +589,20 @@ def streaming_index_updates(spark, tables_dir, run: str | None = None):
     return store.postings()
 
 
+def streaming_search_alerts(spark, tables_dir, run: str | None = None):
+    """Every newly written document that answers a saved query, from the change feed read as a stream."""
+    from quire.streaming.alerts import start_alerts
+    from quire.streaming.feeds import BatchTable, table_stream
+
+    run = run or _stream_run(spark, "streaming_search_alerts")
+    alerts = BatchTable(spark, f"{run}/alerts")
+    start_alerts(table_stream(spark, tables_dir, "file_changes"), _benchmark_clauses(spark, tables_dir), alerts,
+                 f"{run}/checkpoint").awaitTermination()
+    if not alerts.exists():
+        return spark.createDataFrame([], "change_id bigint, query_id bigint, doc_name string, changed_at timestamp")
+    return alerts.read().drop("batch_id")
+
+
 def streaming_search(spark, tables_dir, run: str | None = None):
     """Answer the log stream against an index built once from the folder."""
     from quire.streaming.feeds import BatchTable, table_stream

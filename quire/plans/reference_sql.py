@@ -453,6 +453,29 @@ TERM_DOC_MATRIX = (
 )
 
 
+RESULTS_PAGE = (
+    f"WITH {INDEX}, strings AS (SELECT DISTINCT query FROM search_log WHERE query IS NOT NULL), "
+    f"{clauses('strings', 'query')}, {matches('query')}, {query_vectors('query')}, {ranked('query')}, "
+    "begun AS (SELECT DISTINCT h.query, h.doc_name, c.terms, h.start FROM hits h JOIN clauses c USING (query, clause_id) "
+    "WHERE h.c = h.k AND NOT h.negated), "
+    "rated AS (SELECT a.query, a.doc_name, a.start, count(DISTINCT b.terms) AS phrases FROM begun a "
+    "JOIN begun b ON a.query = b.query AND a.doc_name = b.doc_name AND b.start BETWEEN a.start AND a.start + 19 GROUP BY ALL), "
+    "picked AS (SELECT query, doc_name, arg_min(start, [-phrases, start]) AS start FROM rated GROUP BY ALL) "
+    "SELECT query, rank, doc_name, score, start::INTEGER AS start_pos, "
+    f"array_to_string(regexp_extract_all(text, '{TOKEN}')[start:start + 19], ' ') AS passage "
+    "FROM rk JOIN picked USING (query, doc_name) JOIN docs USING (doc_name) WHERE rank <= 10"
+)
+
+STREAMING_SEARCH_ALERTS = (
+    "WITH written AS (SELECT DISTINCT ON (change_id) * FROM file_changes WHERE action = 'put' AND suffix(doc_name, '.txt') "
+    "AND NOT starts_with(doc_name, '_') AND NOT starts_with(doc_name, '.')), "
+    f"tl AS (SELECT change_id AS doc_name, regexp_extract_all({_lower('content')}, '{TOKEN}') AS t FROM written), "
+    "toks AS (SELECT doc_name, unnest(t) AS term, unnest(generate_series(1, len(t))) AS pos FROM tl), "
+    f"{clauses('query_set')}, {matches()} "
+    "SELECT w.change_id, b.query_id, w.doc_name, w.changed_at FROM bnot b JOIN written w ON w.change_id = b.doc_name"
+)
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -510,4 +533,6 @@ def all_sql() -> dict[str, str]:
         "streaming_zero_result_queries": STREAMING_ZERO_RESULT_QUERIES,
         "search_documents_table": SEARCH_DOCUMENTS_TABLE,
         "term_doc_matrix": TERM_DOC_MATRIX,
+        "results_page": RESULTS_PAGE,
+        "streaming_search_alerts": STREAMING_SEARCH_ALERTS,
     }
