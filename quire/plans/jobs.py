@@ -512,6 +512,13 @@ def duplicate_documents(spark, tables_dir):
     return duplicates(corpus(spark, tables_dir))
 
 
+def similar_documents(spark, tables_dir, k: int = 10):
+    """The ten most similar other documents of every document, by cosine of their tf-idf vectors."""
+    from quire.operators import neighbours
+
+    return neighbours.similar_documents(file_index(spark, tables_dir), k)
+
+
 def feedback_search(spark, tables_dir):
     """Benchmark matches reranked after one round of pseudo-relevance feedback from the top five."""
     from quire.operators.similarity import feedback_rerank

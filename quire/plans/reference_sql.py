@@ -475,6 +475,14 @@ STREAMING_SEARCH_ALERTS = (
     "SELECT w.change_id, b.query_id, w.doc_name, w.changed_at FROM bnot b JOIN written w ON w.change_id = b.doc_name"
 )
 
+SIMILAR_DOCUMENTS = (
+    f"WITH {INDEX}, pairs AS (SELECT a.doc_name, b.doc_name AS other, sum(a.normalized * b.normalized) AS similarity "
+    "FROM nw a JOIN nw b USING (term) WHERE a.doc_name != b.doc_name GROUP BY ALL HAVING similarity > 0), "
+    "placed AS (SELECT *, (row_number() OVER (PARTITION BY doc_name "
+    f"ORDER BY round(similarity, 9) DESC, {_natural_key('other')}, other))::INTEGER AS rank FROM pairs) "
+    "SELECT doc_name, rank, other, similarity FROM placed WHERE rank <= 10"
+)
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -534,5 +542,6 @@ def all_sql() -> dict[str, str]:
         "search_documents_table": SEARCH_DOCUMENTS_TABLE,
         "term_doc_matrix": TERM_DOC_MATRIX,
         "results_page": RESULTS_PAGE,
+        "similar_documents": SIMILAR_DOCUMENTS,
         "streaming_search_alerts": STREAMING_SEARCH_ALERTS,
     }

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import excerpts, spelling
+from quire.operators import excerpts, neighbours, spelling
 from quire.operators.known_items import known_item_ranks
 from quire.operators.queries import parse_clauses
 from quire.operators.saved_queries import answered_queries
@@ -123,3 +123,26 @@ def test_known_items_rank_as_in_a_full_ranking(spark):
     own = {r.doc_id: (r.rank, round(r.score, 9)) for r in ranking if r.doc_id == r.query_id}
     assert {i: (r.rank, round(r.score, 9)) for i, r in found.items()} == own
     assert {i: r.matches for i, r in found.items()} == matches
+
+
+@pytest.mark.parametrize("k", [1, 4])
+def test_neighbours_match_all_pairs(spark, k):
+    pick = random.Random(k)
+    # Topics with words of their own, words that all share, and copies of some documents.
+    texts = []
+    for i in range(240):
+        own = [f"t{i % 30}-{n}" for n in range(12)]
+        texts.append(" ".join(pick.choices(own, k=8) + pick.choices([f"c{n}" for n in range(20)], k=10)))
+    texts += [texts[3]] * 7 + [texts[4], "c1", "c1 c1", "c2 c3", "", "alone"]
+    idx = SearchIndex.from_corpus(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), "doc_id").persist()
+    vectors = {}
+    for r in idx.weights.where("normalized > 0").collect():
+        vectors.setdefault(r.doc_id, {})[r.term] = r.normalized
+    expected = set()
+    for a, va in vectors.items():
+        alike = [(-round(sum(w * vb.get(t, 0) for t, w in va.items()), 9), b) for b, vb in vectors.items() if a != b]
+        expected |= {(a, rank, b, -s) for rank, (s, b) in enumerate(sorted(p for p in alike if p[0])[:k], 1)}
+    found = neighbours.similar_documents(idx, k, rare=12)
+    assert {(r.doc_id, r.rank, r.other, round(r.similarity, 9)) for r in found.collect()} == expected
+    named = idx.weights.where("normalized > 0").select(F.col("doc_id").alias("vector"), F.lit(1).alias("copies"), "term", F.col("normalized").alias("w"))
+    assert neighbours.close_pairs(named, k, rare=12).count() < 0.3 * len(vectors) ** 2
