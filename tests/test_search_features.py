@@ -145,4 +145,4 @@ def test_neighbours_match_all_pairs(spark, k):
     found = neighbours.similar_documents(idx, k, rare=12)
     assert {(r.doc_id, r.rank, r.other, round(r.similarity, 9)) for r in found.collect()} == expected
     named = idx.weights.where("normalized > 0").select(F.col("doc_id").alias("vector"), F.lit(1).alias("copies"), "term", F.col("normalized").alias("w"))
-    assert neighbours.close_pairs(named, k, rare=12).count() < 0.3 * len(vectors) ** 2
+    assert neighbours.close_pairs(named, k, rare=12).count() < 0.1 * len(vectors) ** 2
