@@ -34,7 +34,7 @@ from quire.session import settled
 
 SPAN_WORDS = 30
 PART_WORDS = 7
-FILTER_BITS = 26
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 20, 30
 
 _SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*|\n\s*")
 # Chinese and Japanese characters say about as much as a word each, letters of Thai, Lao, Burmese and Khmer a fifth.
@@ -140,80 +140,83 @@ def spans(parts: Parts, span_words: int) -> Spans:
 
 
 def _filter_of(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for the first FILTER_BITS bits of every ``hash``."""
+    """A bitmap with a bit set for the first bits of every ``hash``, up to 16 bits for each while there is room."""
+    size = min(max((16 * hashes.count()).bit_length(), LEAST_FILTER_BITS), MOST_FILTER_BITS)
     words = (
-        hashes.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit"))
+        hashes.select(F.shiftrightunsigned("hash", 64 - size).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
         .toArrow()
     )
-    found = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    found = np.zeros(1 << size - 6, np.int64)
     found[words["word"].to_numpy()] = words["bits"].to_numpy()
     return found.view(np.uint64)
 
 
+def _in_filter(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes.view(np.uint64) >> np.uint64(65 - (64 * len(wanted)).bit_length())
+    return wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+
+
 def _span_rows(docs: DataFrame, span_words: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``hash, doc_id, start, end`` for every span of every document with an id.
+    """``hash, doc_id, times`` for every different span of every document with an id.
 
     With the filter ``wanted``, spans that are surely not in it are left out.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(wanted)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column(0), []
+            ids, found, times = batch.column(0), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for text in batch.column(1):
-                own = spans(parts_of(text.as_py() or ""), span_words)
-                if wanted is not None:
-                    bit = own.hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                    known = wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
-                    own = Spans(*(c[known] for c in own))
-                found.append(own)
-            owner = np.repeat(np.arange(len(found)), [len(f.hashes) for f in found])
-            columns = [np.concatenate(c or [np.empty(0, np.int64)]) for c in (list(c) for c in zip(*found))] or [np.empty(0, np.int64)] * 3
+                hashes = spans(parts_of(text.as_py() or ""), span_words).hashes
+                if shared is not None:
+                    hashes = hashes[_in_filter(shared.value, hashes)]
+                hashes, count = np.unique(hashes, return_counts=True)
+                found.append(hashes)
+                times.append(count)
+            owner = np.repeat(np.arange(len(ids)), [len(f) for f in found[1:]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0]), ids.take(pa.array(owner)), *(pa.array(c.astype(np.int32)) for c in columns[1:])],
-                ["hash", "doc_id", "start", "end"],
+                [pa.array(np.concatenate(found)), ids.take(pa.array(owner)), pa.array(np.concatenate(times).astype(np.int32))],
+                ["hash", "doc_id", "times"],
             )
 
     named = docs.where("doc_id is not null").select("doc_id", "text")
-    return named.mapInArrow(rows, f"hash bigint, doc_id {id_type}, start int, end int")
+    return named.mapInArrow(rows, f"hash bigint, doc_id {id_type}, times int")
 
 
 def repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
-    """``doc_id, hash, start, end, first_id`` of every span that repeats an earlier one."""
-    place = F.struct("doc_id", "start")
+    """``doc_id, hash, first_id`` of every span that an earlier document has, or the same one more than once."""
     # Settled apart from the spans, so that a span found in very many documents can be split over tasks.
     known = settled(
         _span_rows(docs, span_words)
-        .groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last").select("hash", "first")
+        .groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.sum("times").alias("times"))
+        .where("times > 1").select("hash", "first_id")
     )
     # Most spans occur once; the filter keeps them from being sent to the join.
     return (
         _span_rows(docs, span_words, _filter_of(known)).join(known, "hash")
-        .where(place != F.col("first"))
-        .select("doc_id", "hash", "start", "end", F.col("first.doc_id").alias("first_id"))
+        .where("doc_id != first_id or times > 1")
+        .select("doc_id", "hash", "first_id")
     )
 
 
-def without_spans(text: str | None, hashes, starts, ends, span_words: int) -> tuple[str | None, int]:
+def without_spans(text: str | None, hashes, kept_once, span_words: int) -> tuple[str | None, int]:
     """``text`` without the sentences of the given spans, and how many words went.
 
-    A span counts only where the text really has it, so lists that belong to another text
-    of the same id do no harm.
+    Of the spans in ``kept_once``, the first one in the text stays.
     """
     if not text or hashes is None:
         return text, 0
     parts = parts_of(text)
-    own = set(zip(*(c.tolist() for c in spans(parts, span_words))))
-    found = set(zip(hashes.tolist(), starts.tolist(), ends.tolist())) & own
-    if not found:
+    own = spans(parts, span_words)
+    gone = np.isin(own.hashes, hashes)
+    _, first = np.unique(own.hashes, return_index=True)
+    gone[first[np.isin(own.hashes[first], kept_once)]] = False
+    if not gone.any():
         return text, 0
-    covered = np.zeros(len(parts.words), np.int64)
-    for span in found:
-        covered[span[1]] += 1
-        covered[span[2]] -= 1
+    covered = np.bincount(own.starts[gone], minlength=len(parts.words)) - np.bincount(own.ends[gone], minlength=len(parts.words))
     gone = np.cumsum(covered)[:-1] > 0
     removed = int(np.diff(parts.sizes)[gone].sum()) // WORD_SIZE
     return "".join(p for p, g in zip(pieces(text, parts), gone) if not g), removed
@@ -226,22 +229,22 @@ def drop_repeats(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
     passages. Every row of ``docs`` is returned with its other columns unchanged; a text
     that repeats others throughout becomes empty. Texts that are null, empty or shorter than a
     span stay as they are, and so do rows with a null id, which have no place in the
-    order. Rows that repeat both id and text are one document and are treated alike.
+    order. Rows that repeat an id are one document and are treated alike.
     """
 
     @F.pandas_udf("text string, removed_words bigint")
-    def cleaned(text: pd.Series, hashes: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        rows = [without_spans(*row, span_words) for row in zip(text, hashes, starts, ends)]
+    def cleaned(text: pd.Series, hashes: pd.Series, kept_once: pd.Series) -> pd.DataFrame:
+        rows = [without_spans(*row, span_words) for row in zip(text, hashes, kept_once)]
         return pd.DataFrame(rows, columns=["text", "removed_words"])
 
     hits = repeated_spans(docs, span_words).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("hash", "start", "end")).alias("_spans"), F.collect_set("first_id").alias("_first_ids")
+        F.collect_list("hash").alias("_spans"),
+        F.collect_list(F.when(F.col("doc_id") == F.col("first_id"), F.col("hash"))).alias("_kept_once"),
+        F.collect_set("first_id").alias("_first_ids"),
     )
     # Declared nondeterministic, the function runs once however many columns and filters use it.
     cleaned = cleaned.asNondeterministic()
-    joined = docs.join(hits, F.col("doc_id") == F.col("_id"), "left").withColumn(
-        "_clean", cleaned("text", "_spans.hash", "_spans.start", "_spans.end")
-    )
+    joined = docs.join(hits, F.col("doc_id") == F.col("_id"), "left").withColumn("_clean", cleaned("text", "_spans", "_kept_once"))
     return joined.select(
         *(F.col("_clean.text").alias("text") if c == "text" else F.col(c) for c in docs.columns),
         F.struct(
