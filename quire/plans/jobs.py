@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import tokens
 from quire.operators import changes as ch
-from quire.operators import evaluation, excerpts, indexing, known_items, matching, search_logs, spelling, weighting
+from quire.operators import evaluation, excerpts, indexing, known_items, matching, search_logs, spelling, weighting, wildcards
 from quire.operators.queries import parse_clauses
 from quire.plans.engine import SearchIndex
 from quire.session import output_dir, settled
@@ -249,6 +249,15 @@ def boolean_not(spark, tables_dir):
     return matching.boolean_not(both, cm, ["query_id"], "doc_name")
 
 
+def wildcard_search(spark, tables_dir):
+    """Documents with words that start with, end in or contain a word of the benchmark queries."""
+    idx = file_index(spark, tables_dir)
+    words = _benchmark_clauses(spark, tables_dir).where(~F.col("negated")).select(F.explode("terms").alias("t"))
+    star = F.lit("*")
+    patterns = words.select(F.explode(F.array(F.concat("t", star), F.concat(star, "t"), F.concat(star, "t", star))).alias("pattern"))
+    return wildcards.wildcard_documents(patterns, idx.postings, idx.term_stats.select("term"))
+
+
 def query_vector(spark, tables_dir):
     """Weights of each benchmark query's terms and the query's length."""
     idx = SearchIndex.from_corpus(corpus(spark, tables_dir))
@@ -512,6 +521,13 @@ def duplicate_documents(spark, tables_dir):
     return duplicates(corpus(spark, tables_dir))
 
 
+def collocations(spark, tables_dir):
+    """Neighbouring words that stand together more often than chance explains."""
+    from quire.operators.collocations import collocations as fixed_phrases
+
+    return fixed_phrases(corpus(spark, tables_dir))
+
+
 def similar_documents(spark, tables_dir, k: int = 10):
     """The ten most similar other documents of every document, by cosine of their tf-idf vectors."""
     from quire.operators import neighbours

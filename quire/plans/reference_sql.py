@@ -483,6 +483,26 @@ SIMILAR_DOCUMENTS = (
     "SELECT doc_name, rank, other, similarity FROM placed WHERE rank <= 10"
 )
 
+COLLOCATIONS = (
+    f"WITH {DOCS}, {TOKS}, pairs AS (SELECT a.term AS first, b.term AS second, count(*) AS o FROM toks a "
+    "JOIN toks b ON a.doc_name = b.doc_name AND b.pos = a.pos + 1 GROUP BY ALL), "
+    "counted AS (SELECT *, sum(o) OVER (PARTITION BY first) AS f, sum(o) OVER (PARTITION BY second) AS s, sum(o) OVER () AS n FROM pairs), "
+    "cells AS (SELECT first, second, o, f, s, n, unnest([[o, f, s], [f - o, f, n - s], [s - o, n - f, s], [n - f - s + o, n - f, n - s]]) AS c "
+    "FROM counted WHERE o >= 2 AND o * n > f * s), "
+    "rated AS (SELECT first, second, o::BIGINT AS together, f::BIGINT AS first_count, s::BIGINT AS second_count, "
+    "2 * sum(CASE WHEN c[1] > 0 THEN c[1] * ln(c[1]::DOUBLE * n / (c[2]::DOUBLE * c[3])) ELSE 0 END) AS llr FROM cells GROUP BY ALL) "
+    "SELECT * FROM rated WHERE llr >= 10.83"
+)
+
+WILDCARD_SEARCH = (
+    f"WITH {DOCS}, {TOKS}, {POSTINGS}, {clauses('query_set')}, "
+    "words AS (SELECT DISTINCT unnest(terms) AS t FROM clauses WHERE NOT negated), "
+    "patterns AS (SELECT DISTINCT unnest([t || '*', '*' || t, '*' || t || '*']) AS pattern FROM words), "
+    "likes AS (SELECT pattern, replace(regexp_replace(pattern, '([!%_])', '!\\1', 'g'), '*', '%') AS l FROM patterns), "
+    "hits AS (SELECT pattern, term FROM likes JOIN (SELECT DISTINCT term FROM postings) ON term LIKE l ESCAPE '!') "
+    "SELECT pattern, doc_name, count(*) AS terms, sum(tf)::BIGINT AS occurrences FROM hits JOIN postings USING (term) GROUP BY ALL"
+)
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -542,6 +562,8 @@ def all_sql() -> dict[str, str]:
         "search_documents_table": SEARCH_DOCUMENTS_TABLE,
         "term_doc_matrix": TERM_DOC_MATRIX,
         "results_page": RESULTS_PAGE,
+        "collocations": COLLOCATIONS,
+        "wildcard_search": WILDCARD_SEARCH,
         "similar_documents": SIMILAR_DOCUMENTS,
         "streaming_search_alerts": STREAMING_SEARCH_ALERTS,
     }

@@ -1,12 +1,15 @@
 """Suggestions, results pages, alerts and known-item ranks against brute force, SQL and restarts."""
 
+import fnmatch
+import math
 import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import excerpts, neighbours, spelling
+from quire.operators import excerpts, neighbours, spelling, wildcards
+from quire.operators.collocations import collocations
 from quire.operators.known_items import known_item_ranks
 from quire.operators.queries import parse_clauses
 from quire.operators.saved_queries import answered_queries
@@ -146,3 +149,24 @@ def test_neighbours_match_all_pairs(spark, k):
     assert {(r.doc_id, r.rank, r.other, round(r.similarity, 9)) for r in found.collect()} == expected
     named = idx.weights.where("normalized > 0").select(F.col("doc_id").alias("vector"), F.lit(1).alias("copies"), "term", F.col("normalized").alias("w"))
     assert neighbours.close_pairs(named, k, rare=12).count() < 0.1 * len(vectors) ** 2
+
+
+def test_patterns_match_a_scan_of_all_words(spark):
+    words = ["mercy", "mercy,", "merc", "amerce", "a%b", "a_b", "axb", "a\\b", "é", "中文", "x" * 3000 + "y", "*", "ab"]
+    patterns = ["merc*", "*merc", "*merc*", "mercy", "a%b", "a_*", "a\\*", "*", "**", "a*b", "*é", "*x*y", "中*", "zz*", "m*c*y"]
+    column = lambda values, name: spark.createDataFrame([(v,) for v in values], f"{name} string")
+    found = wildcards.matching_terms(column(patterns + patterns[:2], "pattern"), column(words, "term"))
+    expected = [(p, w) for p in patterns for w in words if fnmatch.fnmatchcase(w, p)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_collocations_by_hand(spark):
+    # 20 pairs: "new york" 5 times, "new" begins 6 and "york" ends 5.
+    text = "New york\n" * 5 + "new a b c d e f g h i j"
+    rows = collocations(spark.createDataFrame([(text,), ("alone",), ("",), (None,)], "text string"), min_llr=0)
+    found = {(r.first, r.second): r for r in rows.collect()}
+    r = found["new", "york"]
+    cells = [(5, 6, 5), (1, 6, 15), (0, 14, 5), (14, 14, 15)]
+    assert (r.together, r.first_count, r.second_count) == (5, 6, 5)
+    assert math.isclose(r.llr, 2 * sum(o * math.log(o * 20 / (f * s)) for o, f, s in cells if o))
+    assert set(found) == {("new", "york"), ("york", "new")}
