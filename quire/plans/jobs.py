@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import tokens
+from quire.functions.text import is_document_name
 from quire.operators import changes as ch
 from quire.operators import evaluation, excerpts, indexing, known_items, matching, search_logs, spelling, weighting, wildcards
 from quire.operators.queries import parse_clauses
@@ -54,6 +54,15 @@ def file_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
     return SearchIndex.from_corpus(corpus(spark, tables_dir)).persist()
 
 
+def settled_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
+    """Index of the folder's documents for statistics over all postings: the text is read once, and the postings are kept.
+
+    Every document with a token has one posting that starts at its first position, so N needs no distinct count.
+    """
+    postings = settled(indexing.build_postings(corpus(spark, tables_dir)))
+    return SearchIndex(postings, n=postings.agg(F.count_if(F.get("positions", F.lit(0)) == 1).alias("n")))
+
+
 def sorted_by_term(postings: DataFrame, doc: str) -> DataFrame:
     """Postings laid out for lookups: each file sorted by term, so Parquet row-group
     statistics let a term filter skip everything else. Sorting within the existing
@@ -156,13 +165,12 @@ def term_stats(spark, tables_dir):
 
 def term_weights(spark, tables_dir):
     """Every posting with tf, log tf, idf, tf-idf and length-normalized weight."""
-    idx = SearchIndex.from_corpus(corpus(spark, tables_dir))
-    return idx.weights.drop("norm")
+    return settled_index(spark, tables_dir).weights.drop("norm")
 
 
 def doc_norms(spark, tables_dir):
     """Euclidean length of each indexed document's tf-idf vector."""
-    return SearchIndex.from_corpus(corpus(spark, tables_dir)).norms
+    return settled_index(spark, tables_dir).norms
 
 
 def term_doc_matrix(spark, tables_dir, measure: str = "tf", documents: DataFrame | None = None):
@@ -176,18 +184,15 @@ def term_doc_matrix(spark, tables_dir, measure: str = "tf", documents: DataFrame
 def collection_stats(spark, tables_dir):
     """One-row summary: files, documents, N, tokens, terms, postings, longest document."""
     files = table(spark, tables_dir, "text_files")
-    docs = corpus_from_files(files)
-    postings = indexing.build_postings(docs)
-    per_doc = docs.select(F.size(tokens("text")).alias("n"))
-    a = per_doc.agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.count(F.when(F.col("n") > 0, 1)).alias("indexed_documents"),
-        F.sum("n").alias("tokens"),
+    named = files.agg(F.count("*").alias("files"), F.count_if(is_document_name("doc_name")).alias("documents"))
+    idx = settled_index(spark, tables_dir)
+    per_doc = idx.postings.groupBy("doc_name").agg(F.sum("tf").alias("n"), F.count("*").alias("postings"))
+    sizes = per_doc.agg(
+        F.count("*").alias("indexed_documents"), F.sum("n").alias("tokens"), F.sum("postings").alias("postings"),
         F.max("n").alias("longest_document_tokens"),
     )
-    p = postings.agg(F.count(F.lit(1)).alias("postings"), F.countDistinct("term").alias("terms"))
-    f = files.agg(F.count(F.lit(1)).alias("files"))
-    return f.crossJoin(a).crossJoin(p).select(
+    terms = idx.postings.agg(F.countDistinct("term").alias("terms"))
+    return named.crossJoin(sizes).crossJoin(terms).select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
           ["files", "documents", "indexed_documents", "tokens", "terms", "postings", "longest_document_tokens"]],
         (F.col("documents") - F.col("indexed_documents")).cast("bigint").alias("empty_documents"),

@@ -45,6 +45,16 @@ def test_clusters_are_a_fixed_point(spark, small_tables):
         assert abs(sims[i, labels[i]] - got[d][1]) < 1e-6
 
 
+def test_copies_stay_in_one_cluster(spark):
+    texts = ["a b", "a b", "a b", "c d", "c d", "e f"]
+    docs = spark.createDataFrame([(f"{i}.txt", t) for i, t in enumerate(texts)], "doc_name string, text string")
+    found = clustering.spherical_kmeans(SearchIndex.from_corpus(docs).weights, 5).collect()
+    clusters = defaultdict(set)
+    for r in found:
+        clusters[texts[int(r.doc_name[0])]].add(r.cluster)
+    assert len(found) == 6 and sorted(map(len, clusters.values())) == [1, 1, 1]
+
+
 def test_feedback_matches_brute_force(spark, sample_docs):
     idx = SearchIndex.from_corpus(sample_docs).persist()
     q = spark.createDataFrame([(1, "fools"), (2, "mercy AND NOT brutus")], "query_id bigint, query string")
