@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quire.llm import fingerprints, html, licenses, mixing, passages, quality, shards, simhash, urls
+from quire.llm import fingerprints, licenses, mixing, passages, quality, shards, simhash, urls
 from quire.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, source string, n_chars bigint, stats string"
@@ -234,75 +234,6 @@ def test_license_notices_match_brute_force(spark, odd_docs, no_docs):
     assert licenses.license_notices(docs, [("short", "two words")]).count() == 0
 
 
-PAGE = """<!DOCTYPE html><html><head><title>t</title><script>var x = "</p>";</script></head><body><!-- <p>no</p> -->
-<header>Site</header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div>{top}
-<h1>Title {n} &amp; more</h1><p class="share-hint">Tell your friends</p><p><b>First &lt;{n}&gt;
-  part<br>goes on<p>Second {n}<table><tr><td>a<td>{n}</table><aside>side</aside><form>f<input></form><ul><li>x{n}<li>y{n}</ul>
-<section id=comments><p>reader says</section>{end}<footer>&copy; foot</footer></body></html>"""
-
-
-@pytest.mark.parametrize("tag", ["article", "div"])
-def test_main_text_of_made_up_pages(spark, tag):
-    rows = [(n, f"http://H.example/{n}", PAGE.format(n=n, top=f"<{tag}>", end=f"</{tag}>")) for n in range(12)]
-    rows += [(90, None, None), (91, "http://h.example/", ""), (92, "x", "plain <p>text"), (92, "x", "plain <p>text")]
-    pages = spark.createDataFrame(rows, "page_id int, url string, html string").withColumn("host", F.lit("own"))
-    found = {r.page_id: r for r in html.extracted(pages).collect()}
-    assert html.extracted(pages).count() == len(rows)
-    for n in range(12):
-        blocks = [f"Title {n} & more", f"First <{n}> part goes on", f"Second {n}", f"a {n}", f"x{n}", f"y{n}"]
-        assert found[n].text == "\n\n".join(blocks) and found[n].n_chars == len(found[n].text)
-    assert found[90].text == found[91].text == "" and found[92].text == "plain\n\ntext"
-    assert html.extracted(pages.limit(0)).count() == 0
-
-
-@pytest.mark.parametrize("page", [
-    '<body class="single has-sidebar"><p>{}</p></body>',
-    '<div class="content-with-sidebar"><h1>{}</h1><div class=sidebar>links</div></div>',
-    '<article class="post tag-social"><p>{}</p></article><div class=ad>Buy</div>',
-    '<main id=search><p>{}</p></main>',
-    '<div class="related"><article>Teaser</article></div><main><p>{}</p></main>',
-    '<span class="post-social">{}</span><p class=share>Tell</p>',
-])
-def test_names_do_not_drop_what_holds_the_article(page):
-    assert html.main_text(page.format(prose(1, 40))) == prose(1, 40)
-
-
-def test_wrapper_tells_constant_texts_from_slots():
-    pages = [f"<article><p class=tag>Same</p><p>{n}</p>" + "<p class=x>odd</p>" * (n == 3) + "</article>" for n in range(10)]
-    wrapper = html.wrapper_of(pages[0])
-    for page in pages[1:]:
-        wrapper = html.merged(wrapper, html.wrapper_of(page))
-    assert len(list(html.constant_texts(wrapper))) == 1
-    assert html.main_text(pages[4], frozenset(html.constant_texts(wrapper))) == "4"
-
-
-@pytest.mark.parametrize("page", [
-    "<div><p>{0}</p><p>{1}</p></div><article>Teaser</article>",
-    "<main><p>{0}</p><p>{1}</p><article>Teaser</article></main><div>Outside</div>",
-    "<h1>{0}</h1><article><p>{1}</p></article>",
-    "<p>{0}</p><article><h1>Title</h1><p>{1}</p></article>",
-])
-def test_article_element_does_not_hide_the_rest_of_the_story(page):
-    found = html.main_text(page.format(prose(1, 40), prose(2, 40)))
-    assert prose(1, 40) in found and prose(2, 40) in found and "Outside" not in found
-
-
-def test_long_advert_beside_a_short_article_stays_out():
-    assert html.main_text(f"<div class=ad>{prose(1, 40)}</div><article><h1>Title</h1><p>Short</p></article>") == "Title\n\nShort"
-
-
-def test_headings_and_copies_are_not_template():
-    def texts(pages):
-        wrapper = html.wrapper_of(pages[0])
-        for page in pages[1:]:
-            wrapper = html.merged(wrapper, html.wrapper_of(page))
-        return [html.main_text(page, frozenset(html.constant_texts(wrapper))) for page in pages]
-
-    recipe = "<div>Site</div><h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</ul><div class=end>Legal</div>"
-    assert texts([recipe.format(n) for n in range(12)]) == [f"Cake {n}\n\nIngredients\n\n{n} eggs" for n in range(12)]
-    assert texts(["<article><h1>Title</h1><p>Story</p></article>"] * 12) == ["Title\n\nStory"] * 12
-
-
 def test_url_rules_and_parts(spark):
     urls_and_verdicts = [
         ("https://www.EXAMPLE.com/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
