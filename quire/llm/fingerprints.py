@@ -5,15 +5,19 @@ all prefixes in an array, the hash of any span takes two look-ups, so any two sp
 compared without reading them, and a binary search finds how far two texts agree from given
 places on.
 
-A fingerprint keeps a few of these hashes: of prefixes and suffixes whose lengths are
-multiples of a power of two, so fingerprints of texts of different lengths have lengths in
-common. Two fingerprints tell how much the texts share at their start and at their end.
+A fingerprint keeps the prefix array at a few places only. The text itself chooses them, by
+the hash of the characters that follow, so a shared passage is cut alike wherever it stands.
+Any span between two kept places still has its hash, and two fingerprints tell how much of
+their texts is made of the same spans. Short or monotonous texts offer few such places, so
+prefixes of regular lengths are kept too, and a binary search finds the longest common one.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,11 @@ from pyspark.sql import functions as F
 
 PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 69_621_337)
-MARKS = 16
+MARKS = 64
+PREFIXES = 16
+# Code points that decide whether a text is cut before them.
+WINDOW = 12
+MAX_LEVEL = 15
 
 
 class _Powers:
@@ -78,44 +86,92 @@ def common_extension(a: PrefixHashes, at_a: int, b: PrefixHashes, at_b: int) ->
     return longest(same, min(a.length - at_a, b.length - at_b))
 
 
-def fingerprint(text: str, marks: int = MARKS) -> str:
-    """``length:hash:prefixes:suffixes`` in hexadecimal; equal for equal texts.
+_WIDTHS = ("u1", ">u4", ">u4", ">u4")
 
-    There are ``marks`` to ``2 * marks`` prefixes and as many suffixes, fewer for a text
-    shorter than that.
-    """
-    hashes = PrefixHashes(text)
-    lengths = np.arange(1, hashes.length // _step(hashes.length, marks) + 1) * _step(hashes.length, marks)
-    short = lambda found: "".join(f"{int(h) >> 30:08x}" for h in found)
-    ends = hashes.length - lengths
-    return ":".join([
-        f"{hashes.length:x}",
-        f"{int(hashes.span(0, hashes.length)):016x}",
-        short(hashes.span(np.zeros_like(lengths), lengths)),
-        short(hashes.span(ends, np.full_like(lengths, hashes.length))),
-    ])
-
-
-def _step(length: int, marks: int) -> int:
-    return 1 << max(0, (length // marks).bit_length() - 1)
 
+class Fingerprint(NamedTuple):
+    """Prefix hashes of a text at the places where it is cut, its end included.
 
-def likeness(a: str, b: str, marks: int = MARKS) -> float:
-    """Share (0 to 1) of the longer text that both have at their start and at their end.
+    A place of level n is one in 2 ** n. Those below ``level`` are left out. ``prefixes`` are
+    hashes of the prefixes whose lengths are multiples of a power of two.
+    """
 
-    Takes two fingerprints made with the same ``marks``. It is 1 for equal texts, and exact to
-    the distance of two marks otherwise; an empty text is unlike any other.
+    length: int
+    whole: int
+    level: int
+    levels: np.ndarray
+    places: np.ndarray
+    sums: np.ndarray
+    prefixes: np.ndarray
+
+    def __str__(self) -> str:
+        """Length, hash and level, then the levels, places, prefix hashes and regular prefixes, all in hexadecimal."""
+        lists = zip(_WIDTHS, (self.levels, self.places, self.sums, self.prefixes))
+        return f"{self.length:x}:{self.whole:016x}:{self.level:x}:" + ":".join(v.astype(w).tobytes().hex() for w, v in lists)
+
+    @classmethod
+    def parse(cls, text: str) -> Fingerprint:
+        """The fingerprint that was written as ``text``."""
+        length, whole, level, *lists = text.split(":")
+        read = (np.frombuffer(bytes.fromhex(v), w).astype(np.int64) for w, v in zip(_WIDTHS, lists))
+        return cls(int(length, 16), int(whole, 16), int(level, 16), *read)
+
+    @property
+    def step(self) -> int:
+        """The distance of the regular prefixes' lengths."""
+        return 1 << max(0, (self.length // PREFIXES).bit_length() - 1)
+
+    def common_start(self, other: Fingerprint) -> int:
+        """How many code points both texts start with alike, to the distance of two prefixes."""
+        step = max(self.step, other.step)
+        same = lambda n: self.prefixes[n * step // self.step - 1] == other.prefixes[n * step // other.step - 1]
+        return step * longest(same, min(self.length, other.length) // step)
+
+    def spans(self, level: int) -> Counter[int]:
+        """The spans between places of at least ``level`` as ``hash << 32 | length``, with how often each occurs."""
+        # Levels are kept relative to the fingerprint's own; the end of the text has the highest.
+        kept = self.levels >= min(level - self.level, MAX_LEVEL)
+        ends, sums = self.places[kept], self.sums[kept].astype(np.uint64)
+        starts, before = np.append(0, ends[:-1]), np.append(np.uint64(0), sums[:-1])
+        hashes = (sums + np.uint64(PRIME) - before) % PRIME * _INVERSES[0].upto(self.length + 1)[starts] % PRIME
+        return Counter((hashes << np.uint64(32) | (ends - starts).astype(np.uint64)).tolist())
+
+
+def fingerprint(text: str, marks: int = MARKS) -> Fingerprint:
+    """The fingerprint of a text with about ``marks`` to ``2 * marks`` places; equal for equal texts.
+
+    A text that repeats itself has at most four times as many.
+    """
+    hashes = PrefixHashes(text)
+    length, first = hashes.length, hashes.sums[0]
+    level = max(2, (length // marks).bit_length() - 1)
+    at = np.arange(1, max(1, length - WINDOW))
+    windows = (first[at + WINDOW] - first[at]) % PRIME * _INVERSES[0].upto(length + 1)[at] % PRIME
+    mixed = windows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    cuts = np.flatnonzero(mixed & np.uint64((1 << level) - 1) == 0)
+    # Of places close together only the first stays, or a repeated character could be cut everywhere.
+    cuts = cuts[np.diff(at[cuts], prepend=-length - 1) >= 1 << (level - 2)]
+    rest = mixed[cuts].astype(np.int64) >> level | 1 << MAX_LEVEL
+    levels = np.log2((rest & -rest).astype(np.float64)).astype(np.int64)
+    places = np.append(at[cuts], length)
+    sums = (first[places] % PRIME).astype(np.int64)
+    found = Fingerprint(length, int(hashes.span(0, length)), level, np.append(levels, MAX_LEVEL), places, sums, sums)
+    return found._replace(prefixes=(first[found.step :: found.step] % PRIME).astype(np.int64))
+
+
+def likeness(a: Fingerprint, b: Fingerprint) -> float:
+    """Share (0 to 1) of the longer text that consists of spans which the other text has too, in any order,
+    or the share of the start they have in common, if that is more.
+
+    It is 1 for equal texts, and an empty text is unlike any other. A changed character
+    costs the whole span it stands in, about one in a hundred.
     """
-    if a == b:
+    if (a.length, a.whole) == (b.length, b.whole):
         return 1.0
-    (n_a, _, *ends_a), (n_b, _, *ends_b) = a.split(":"), b.split(":")
-    n_a, n_b = int(n_a, 16), int(n_b, 16)
-    step_a, step_b = _step(n_a, marks), _step(n_b, marks)
-    step, shorter, shared = max(step_a, step_b), min(n_a, n_b), 0
-    for one, other in zip(ends_a, ends_b):
-        mark = lambda hashes, own, n: hashes[8 * (n * step // own - 1) :][:8]
-        shared += step * longest(lambda n: mark(one, step_a, n) == mark(other, step_b, n), shorter // step)
-    return min(shared, shorter) / max(n_a, n_b)
+    level = max(a.level, b.level)
+    others = b.spans(level)
+    shared = sum((span & 0xFFFFFFFF) * min(times, others[span]) for span, times in a.spans(level).items() if span in others)
+    return max(shared, a.common_start(b)) / max(a.length, b.length)
 
 
 def _with_next(docs: DataFrame, buckets: int) -> DataFrame:
@@ -180,10 +236,10 @@ def fingerprints(docs: DataFrame, buckets: int | None = None, marks: int = MARKS
                         "doc_id": of,
                         "n_chars": len(own),
                         "edited_sha256": hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(),
-                        "fingerprint": own_mark,
-                        "edited_fingerprint": changed_mark,
-                        "near_edited": likeness(own_mark, changed_mark, marks),
-                        "near_next": likeness(own_mark, mark, marks),
+                        "fingerprint": str(own_mark),
+                        "edited_fingerprint": str(changed_mark),
+                        "near_edited": likeness(own_mark, changed_mark),
+                        "near_next": likeness(own_mark, mark),
                     })
                 held = None if last else (doc_id, text, mark)
             yield pa.RecordBatch.from_pylist(rows, schema)

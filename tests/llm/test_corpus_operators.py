@@ -220,6 +220,40 @@ def test_prefix_hashes_compare_spans():
     assert fingerprints.likeness(same, changed) > 0.85 and fingerprints.likeness(same, fingerprints.fingerprint("")) == 0
 
 
+def test_likeness_of_changed_texts():
+    text = prose(1, 1000)
+    words = text.split(" ")
+    changed = " ".join([*words[:20], "other", *words[21:-20], "word", *words[-19:]])
+    moved = " ".join([*words[500:], *words[:500]])
+    mark = fingerprints.fingerprint
+    assert fingerprints.likeness(mark(text), mark(changed)) > 0.9
+    assert fingerprints.likeness(mark(text), mark(moved)) > 0.9
+    assert fingerprints.likeness(mark(text), mark(prose(2, 1000))) < 0.05
+    assert fingerprints.likeness(mark("ab" * 50_000), mark("ab" * 50_000)) == 1
+    assert len(mark("a" * 100_000).places) < 8 * fingerprints.MARKS
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_likeness_is_near_the_share_of_equal_text(seed):
+    """Texts with some stretches replaced, against the share of characters that stayed."""
+    pick = random.Random(seed)
+    text, other = prose(seed, pick.choice([300, 2000])), prose(seed + 100, 2000)
+    changed, kept = text, [True] * len(text)
+    edits = pick.randint(0, 3)
+    for _ in range(edits):
+        at, size = pick.randrange(len(text)), pick.randrange(len(text) // 3)
+        size = min(size, len(text) - at, len(other) - at)
+        changed = changed[:at] + other[at : at + size] + changed[at + size :]
+        kept[at : at + size] = [False] * size
+    mark = fingerprints.fingerprint(text)
+    found = fingerprints.likeness(mark, fingerprints.fingerprint(changed))
+    longest = max(b - a for a, b in zip([0, *mark.places], mark.places))
+    # Both edges of a replaced stretch cost the spans they stand in.
+    assert 0 <= sum(kept) / len(text) - found <= 2 * edits * longest / len(text)
+    again = fingerprints.Fingerprint.parse(str(mark))
+    assert fingerprints.likeness(again, fingerprints.fingerprint(changed)) == found
+
+
 def test_license_notices_match_brute_force(spark, odd_docs, no_docs):
     words = lambda t: [w for w in re.split("[^a-z0-9]+", t.lower()) if w]
     own = lambda t: {tuple(words(t)[i : i + 5]) for i in range(len(words(t)) - 4)}
