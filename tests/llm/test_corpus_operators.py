@@ -261,13 +261,38 @@ def test_license_notices_match_brute_force(spark, odd_docs, no_docs):
     texts += [(500, "Licensed under the Apache tree"), (501, None), (502, "released UNDER the mit-license!")]
     docs = spark.createDataFrame(texts, "doc_id int, text string")
     found = {(r.doc_id, r.license) for r in licenses.license_notices(docs).collect()}
-    assert found == {
-        (i, name) for i, t in texts for name, template in licenses.TEMPLATES if len(own(template) & own(t or "")) >= 0.8 * len(own(template))
-    }
+    wanted = [(name, own(template)) for name, template in licenses.TEMPLATES]
+    expected = set()
+    for i, text in texts:
+        held = [(len(w & own(text or "")) / len(w), name, w) for name, w in wanted]
+        held = [h for h in held if h[0] >= 0.8]
+        expected |= {
+            (i, name) for share, name, w in held
+            if not any(more > share and 2 * len(w & v) >= min(len(w), len(v)) for more, _, v in held)
+        }
+    assert found == expected
+    assert {(i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)} <= found
     assert licenses.license_notices(odd_docs).count() == licenses.license_notices(no_docs).count() == 0
     assert licenses.license_notices(docs, [("short", "two words")]).count() == 0
 
 
+def test_edited_notices_get_their_own_names(spark):
+    """Notices as comments, in capitals, with another first word and, in long ones, another word inside."""
+    rows, pick = [], random.Random(5)
+    for name, template in licenses.TEMPLATES:
+        words = template.split()
+        if len(words) > 30:
+            words[pick.randrange(5, 12)] = "changed"
+        if len(words) > 12:
+            words[0] = "other"
+        lines = [" ".join(words[at : at + 9]) for at in range(0, len(words), 9)]
+        rows.append((len(rows), prose(len(rows), 40) + "\n# " + "\n# ".join(lines).upper() + "\n" + prose(len(rows) + 500, 40), name))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, name string")
+    found = {(r.doc_id, r.license) for r in licenses.license_notices(docs).collect()}
+    right = {(i, name) for i, _, name in rows}
+    assert len(found & right) >= 0.9 * len(right) and len(found - right) <= 0.05 * len(right)
+
+
 def test_url_rules_and_parts(spark):
     urls_and_verdicts = [
         ("https://www.EXAMPLE.com/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
