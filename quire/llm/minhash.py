@@ -7,9 +7,11 @@ checked on the signatures first and then on their full sets, and linked document
 by alternating large-star and small-star.
 
 A bucket does not give all its pairs. The member that meets most others, over all its buckets,
-leads it and is compared with the rest, which as a rule links them all. Only where members of a bucket are still in different
-groups are more of them compared, ever more at a time, until every pair from different groups
-has been: no link between groups is lost, and a group of n near copies costs n checks.
+leads it and is compared with the rest, which as a rule links them all. Only where members of
+a bucket are still in different groups are more of them compared, ever more at a time, until
+every pair from different groups has been: no link between groups is lost, and a group of n near
+copies costs n checks. Those comparisons use longer signatures, block by block inside the tasks,
+so only pairs that are very likely links leave them and are checked on their texts.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ BANDS, BAND_ROWS = 32, 5
 # Signatures keep one byte of each minimum. Of sets that overlap by 80%, one pair in many millions agrees in less than this.
 MIN_AGREEMENT = 0.6
 FIRST_LEADERS, MORE_LEADERS = 64, 16
+# Long signatures tell an overlap of 80% from one of 65%. Of sets that overlap by 80%, one pair in a million agrees in less.
+LONG_MINIMA, MIN_LONG_AGREEMENT = 640, 0.72
+MEMBERS_PER_BLOCK = 1024
 MEMBERS_PER_TASK = 2000
 # So few pairs are sent to all tasks instead of sending all texts to them.
 BROADCAST_PAIRS = 500_000
@@ -42,6 +47,8 @@ _FACTORS = _numbers.integers(0, 1 << 63, (BANDS * BAND_ROWS, 1), np.uint64) * np
 _OFFSETS = _numbers.integers(0, 1 << 63, (BANDS * BAND_ROWS, 1), np.uint64)
 _BAND_FACTORS = _numbers.integers(0, 1 << 63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_NAMES = _numbers.integers(0, 1 << 63, BANDS, np.uint64)
+_LONG_FACTORS = _numbers.integers(0, 1 << 63, (LONG_MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+_LONG_OFFSETS = _numbers.integers(0, 1 << 63, (LONG_MINIMA, 1), np.uint64)
 
 
 def shingle_set(text: str | None, shingle_words: int = 4) -> np.ndarray:
@@ -62,11 +69,11 @@ def shingle_set(text: str | None, shingle_words: int = 4) -> np.ndarray:
     return np.unique(joined ^ joined >> np.uint64(31))
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS, offsets: np.ndarray = _OFFSETS) -> np.ndarray:
     """The upper half of the least value of every hash function over a set that is not empty."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), _BLOCK):
-        np.minimum(least, (shingles[at : at + _BLOCK] * _FACTORS + _OFFSETS).min(axis=1), out=least)
+        np.minimum(least, (shingles[at : at + _BLOCK] * factors + offsets).min(axis=1), out=least)
     return least >> np.uint64(32)
 
 
@@ -180,17 +187,80 @@ def _apart(members: DataFrame, groups: DataFrame, sets: DataFrame, compared: int
     return settled(rest.join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member"))
 
 
-def _pairs_between_groups(apart: DataFrame, low: int, high: int, percent: int) -> DataFrame:
-    """Pairs from different groups of a bucket: its members at the places from ``low`` to ``high``, and those after them.
+def _long_signatures(members: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``member, signature`` for every distinct id among ``members``, from its text."""
+    wanted = settled(sets.join(members.select(F.col("member").alias("doc_id")).distinct(), "doc_id").select("doc_id", "set_key"))
+    if wanted.count() <= BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures = []
+            for text, key in zip(batch.column(1), batch.column(2)):
+                shingles = shingle_set(text.as_py(), shingle_words)
+                meant = xxh3_128_digest(shingles.tobytes()) == key.as_py()
+                signatures.append(minima(shingles, _LONG_FACTORS, _LONG_OFFSETS).astype(np.uint8).tobytes() if meant else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signatures, pa.binary())], ["member", "signature"])
+
+    met = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "set_key")
+    return met.mapInArrow(rows, f"member {id_type}, signature binary").where("signature is not null").dropDuplicates(["member"])
+
 
-    Sets of too different sizes cannot overlap enough and are left out.
+def _pairs_between_groups(apart: DataFrame, signatures: DataFrame, low: int, high: int, percent: int) -> DataFrame:
+    """Likely links between different groups of a bucket: its members at the places from ``low`` to ``high``, and those after them.
+
+    A bucket's members are dealt into blocks by place, and a task compares two blocks, so a
+    large bucket is spread over many tasks. Sets of too different sizes cannot overlap enough.
     """
-    side = lambda name: apart.select(
-        "bucket", F.struct("place", "member").alias(name), F.col("component").alias(f"{name}_group"), F.col("n_shingles").alias(f"{name}_n")
+    block = lambda place: F.floor(place / MEMBERS_PER_BLOCK)
+    own, last = block(F.col("place")), block(F.col("size") - 1)
+    rows = apart.join(signatures, "member").select(
+        "bucket", "size", "place", "member", F.xxhash64("component").alias("group"), "n_shingles", "signature"
+    )
+    first = rows.where(F.col("place").between(low, high - 1)).select(
+        "*", F.lit(0).alias("side"), own.alias("i"), F.explode(F.sequence(own, last)).alias("j")
+    )
+    second = rows.where(F.col("place") >= low).select(
+        "*", F.lit(1).alias("side"), F.explode(F.sequence(block(F.lit(low)), F.least(own, block(F.lit(high - 1))))).alias("i"), own.alias("j")
+    )
+    id_type = apart.schema["member"].dataType.simpleString()
+    least = int(np.ceil(MIN_LONG_AGREEMENT * LONG_MINIMA))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, leaders = None, []
+        for batch in batches:
+            a, b = [], []
+            tasks = np.stack([batch.column(c).to_numpy() for c in ("bucket", "i", "j", "side")], axis=1)
+            ids = batch.column("member").to_pylist()
+            places, groups, sizes = (batch.column(c).to_numpy() for c in ("place", "group", "n_shingles"))
+            signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, LONG_MINIMA)
+            starts = [0, *(np.flatnonzero((tasks[1:] != tasks[:-1]).any(axis=1)) + 1).tolist(), len(tasks)]
+            for start, end in zip(starts, starts[1:]):
+                if start == end:
+                    continue
+                *now, side = tasks[start].tolist()
+                if now != task:
+                    task, leaders = now, []
+                if side == 0:
+                    leaders += [(ids[r], places[r], groups[r], sizes[r], signed[r].copy()) for r in range(start, end)]
+                    continue
+                part = slice(start, end)
+                for leader, place, group, size, signature in leaders:
+                    alike = 100 * np.minimum(size, sizes[part]) >= percent * np.maximum(size, sizes[part])
+                    at = start + np.flatnonzero(alike & (places[part] >= place) & (groups[part] != group))
+                    at = at[np.count_nonzero(signed[at] == signature, axis=1) >= least]
+                    a += [leader] * len(at)
+                    b += [ids[r] for r in at.tolist()]
+            kind = batch.schema.field("member").type
+            yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["leader", "member"])
+
+    # The members to compare with the others come first in their task.
+    task = ["bucket", "i", "j"]
+    return (
+        first.unionByName(second).drop("size").repartition(*task).sortWithinPartitions(*task, "side")
+        .mapInArrow(compared, f"leader {id_type}, member {id_type}")
     )
-    met = side("a").where(F.col("a.place").between(low, high - 1)).join(side("b"), "bucket")
-    alike = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
-    return met.where("a < b and a_group != b_group").where(alike).select(F.col("a.member").alias("leader"), F.col("b.member").alias("member"))
 
 
 def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -220,12 +290,15 @@ def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -
     links = confirmed(members.where("member != leader").select("leader", "member"))
     groups = connected_components(links)
     low, high = 0, FIRST_LEADERS
-    while not (apart := _apart(members, groups, sets, low)).isEmpty():
-        more = confirmed(_pairs_between_groups(apart, low, high, percent))
+    apart = _apart(members, groups, sets, low)
+    signatures = None if apart.isEmpty() else settled(_long_signatures(apart, sets, docs, shingle_words))
+    while not apart.isEmpty():
+        more = confirmed(_pairs_between_groups(apart, signatures, low, high, percent))
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(links)
         low, high = high, high * MORE_LEADERS
+        apart = _apart(members, groups, sets, low)
     named = sets.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")
     )

@@ -94,6 +94,7 @@ def test_minhash_groups_match_all_pairs(spark, monkeypatch, first_leaders):
     monkeypatch.setattr(minhash, "FIRST_LEADERS", first_leaders)
     monkeypatch.setattr(minhash, "MORE_LEADERS", 4)
     monkeypatch.setattr(minhash, "MEMBERS_PER_TASK", 3)
+    monkeypatch.setattr(minhash, "MEMBERS_PER_BLOCK", 5)
     pick = random.Random(4)
     texts: dict[int, str | None] = {1: None, 2: "", 3: " \n", 4: "One two", 5: "one\ttwo", 6: "one two three", 7: "a b c d"}
     for base in range(8):
