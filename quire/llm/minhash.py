@@ -35,7 +35,9 @@ MIN_AGREEMENT = 0.6
 FIRST_LEADERS, MORE_LEADERS = 64, 16
 # Long signatures tell an overlap of 80% from one of 65%. Of sets that overlap by 80%, one pair in a million agrees in less.
 LONG_MINIMA, MIN_LONG_AGREEMENT = 640, 0.72
-MEMBERS_PER_BLOCK = 1024
+MEMBERS_PER_BLOCK = 256
+# Sets of more shingles are held by fewer at a time.
+LONG_SET = 10_000
 MEMBERS_PER_TASK = 2000
 # So few pairs are sent to all tasks instead of sending all texts to them.
 BROADCAST_PAIRS = 500_000
@@ -121,53 +123,62 @@ def _agree(a: Column, b: Column) -> Column:
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` of ids (``leader, member``) whose full sets overlap by at least ``percent``.
 
-    Texts are sent once for each pair's member and once for each leader and
-    MEMBERS_PER_TASK of its members, so a leader of very many is compared by many tasks.
+    Pairs of one ``herd`` are compared together, so each of its texts is sent once, not once a
+    pair. A herd has one leader or a block of them; long leaders are dealt into herds of their
+    own, and MEMBERS_PER_TASK members at a time into tasks.
     """
     side = lambda name: sets.select(
         F.col("doc_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("set_key", "n_shingles", "signature"))
     )
     n = [F.col("leader_n_shingles"), F.col("member_n_shingles")]
+    part = F.pmod(F.xxhash64("leader"), F.ceil(n[0] / LONG_SET))
     likely = settled(
-        pairs.join(side("leader"), "leader").join(side("member"), "member")
+        pairs.groupBy("leader", "member").agg(F.min("herd").alias("herd"))
+        .join(side("leader"), "leader").join(side("member"), "member")
         .where((100 * F.least(*n) >= percent * F.greatest(*n)) & _agree(F.col("leader_signature"), F.col("member_signature")))
-        .select("leader", "member", "leader_set_key", "member_set_key")
+        .select(F.xxhash64("herd", part).alias("herd"), "leader", "member", "leader_set_key", "member_set_key")
     )
-    tasks = likely.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
-    dealt = likely.join(tasks, "leader").withColumn("task", F.pmod(F.xxhash64("member"), "tasks"))
-    to_read = lambda name: dealt.select(
-        "leader_set_key", "leader", "task", F.col(name).alias("doc_id"), F.col(f"{name}_set_key").alias("set_key")
+    met = likely.groupBy("herd", F.col("member").alias("doc_id"), F.col("member_set_key").alias("set_key")).agg(
+        F.collect_set("leader_set_key").alias("leaders")
+    )
+    tasks = met.groupBy("herd").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
+    members = met.join(tasks, "herd").withColumn("task", F.pmod(F.xxhash64("doc_id"), "tasks")).drop("tasks")
+    leaders = likely.select("herd", F.col("leader").alias("doc_id"), F.col("leader_set_key").alias("set_key")).distinct()
+    wanted = members.unionByName(
+        leaders.join(tasks, "herd").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))).drop("tasks"),
+        allowMissingColumns=True,
     )
-    wanted = to_read("member").unionByName(to_read("leader").distinct())
     if likely.count() <= BROADCAST_PAIRS:
         wanted = F.broadcast(wanted)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, own = None, np.empty(0, np.uint64)
+        now, own = None, {}
         for batch in batches:
             a, b = [], []
-            for leader_key, leader_id, doc_id, key, text in zip(*batch.columns):
-                leader_key, key = leader_key.as_py(), key.as_py()
-                shingles = shingle_set(text.as_py(), shingle_words)
+            for herd, task, doc_id, key, leaders, text in zip(*batch.columns):
+                if now != (herd, task):
+                    now, own = (herd, task), {}
+                shingles, key = shingle_set(text.as_py(), shingle_words), key.as_py()
                 # An id that occurs with several texts brings them all; only one is meant.
                 if xxh3_128_digest(shingles.tobytes()) != key:
                     continue
-                if key == leader_key:
-                    leader, own = key, shingles
-                elif leader == leader_key:
-                    shared = len(np.intersect1d(own, shingles, assume_unique=True))
-                    if 100 * shared >= percent * (len(own) + len(shingles) - shared):
-                        a.append(leader_id), b.append(doc_id)
-            ids = batch.schema.field("leader").type
+                if not leaders.is_valid:
+                    own[key] = doc_id, shingles
+                    continue
+                for leader, other in map(own.__getitem__, leaders.as_py()):
+                    shared = len(np.intersect1d(other, shingles, assume_unique=True))
+                    if 100 * shared >= percent * (len(other) + len(shingles) - shared):
+                        a.append(leader), b.append(doc_id)
+            ids = batch.schema.field("doc_id").type
             yield pa.RecordBatch.from_arrays([pa.array(a, ids), pa.array(b, ids)], ["leader", "member"])
 
-    # The leader's text comes first in its group.
-    group = ["leader_set_key", "task"]
-    met = docs.select("doc_id", "text").join(wanted, "doc_id").repartition(*group)
+    # The leaders' texts come first in their task.
+    group = ["herd", "task"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
-        met.sortWithinPartitions(*group, F.col("set_key") != F.col("leader_set_key"))
-        .select("leader_set_key", "leader", "doc_id", "set_key", "text")
+        docs.select("doc_id", "text").join(wanted, "doc_id").repartition(*group)
+        .sortWithinPartitions(*group, F.col("leaders").isNotNull())
+        .select(*group, "doc_id", "set_key", "leaders", "text")
         .mapInArrow(compared, f"leader {id_type}, member {id_type}")
     )
 
@@ -230,7 +241,7 @@ def _pairs_between_groups(apart: DataFrame, signatures: DataFrame, low: int, hig
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, leaders = None, []
         for batch in batches:
-            a, b = [], []
+            a, b, herds = [], [], []
             tasks = np.stack([batch.column(c).to_numpy() for c in ("bucket", "i", "j", "side")], axis=1)
             ids = batch.column("member").to_pylist()
             places, groups, sizes = (batch.column(c).to_numpy() for c in ("place", "group", "n_shingles"))
@@ -252,14 +263,15 @@ def _pairs_between_groups(apart: DataFrame, signatures: DataFrame, low: int, hig
                     at = at[np.count_nonzero(signed[at] == signature, axis=1) >= least]
                     a += [leader] * len(at)
                     b += [ids[r] for r in at.tolist()]
+                    herds += [hash((task[0], task[1]))] * len(at)
             kind = batch.schema.field("member").type
-            yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["leader", "member"])
+            yield pa.RecordBatch.from_arrays([pa.array(herds, pa.int64()), pa.array(a, kind), pa.array(b, kind)], ["herd", "leader", "member"])
 
     # The members to compare with the others come first in their task.
     task = ["bucket", "i", "j"]
     return (
         first.unionByName(second).drop("size").repartition(*task).sortWithinPartitions(*task, "side")
-        .mapInArrow(compared, f"leader {id_type}, member {id_type}")
+        .mapInArrow(compared, f"herd bigint, leader {id_type}, member {id_type}")
     )
 
 
@@ -286,8 +298,8 @@ def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -
     central = shared.groupBy("member").agg(F.sum("size").alias("met"))
     lead = shared.join(central, "member").groupBy("bucket").agg(F.max(F.struct("met", "member")).alias("lead"))
     members = settled(shared.join(lead, "bucket").select("bucket", "size", "member", F.col("lead.member").alias("leader")))
-    confirmed = lambda pairs: settled(_confirmed(pairs.distinct(), sets, docs, shingle_words, percent))
-    links = confirmed(members.where("member != leader").select("leader", "member"))
+    confirmed = lambda pairs: settled(_confirmed(pairs, sets, docs, shingle_words, percent))
+    links = confirmed(members.where("member != leader").select(F.xxhash64("leader").alias("herd"), "leader", "member"))
     groups = connected_components(links)
     low, high = 0, FIRST_LEADERS
     apart = _apart(members, groups, sets, low)
