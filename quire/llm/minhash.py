@@ -10,19 +10,22 @@ A bucket does not give all its pairs. The member that meets most others, over al
 leads it and is compared with the rest, which as a rule links them all. Only where members of
 a bucket are still in different groups are more of them compared, ever more at a time, until
 every pair from different groups has been: no link between groups is lost, and a group of n near
-copies costs n checks. Those comparisons use longer signatures, block by block inside the tasks,
-so only pairs that are very likely links leave them and are checked on their texts.
+copies costs n checks. Those comparisons count shared shingles block by block inside the tasks,
+so that only links leave them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from quire.llm.components import connected_components
@@ -33,11 +36,8 @@ BANDS, BAND_ROWS = 32, 5
 # Signatures keep one byte of each minimum. Of sets that overlap by 80%, one pair in many millions agrees in less than this.
 MIN_AGREEMENT = 0.6
 FIRST_LEADERS, MORE_LEADERS = 64, 16
-# Long signatures tell an overlap of 80% from one of 65%. Of sets that overlap by 80%, one pair in a million agrees in less.
-LONG_MINIMA, MIN_LONG_AGREEMENT = 640, 0.72
-MEMBERS_PER_BLOCK = 256
-# Sets of more shingles are held by fewer at a time.
-LONG_SET = 10_000
+# A block of a bucket's members has at most so many, and fewer where their sets are long.
+MEMBERS_PER_BLOCK, SHINGLES_PER_BLOCK = 1024, 2_000_000
 MEMBERS_PER_TASK = 2000
 # So few pairs are sent to all tasks instead of sending all texts to them.
 BROADCAST_PAIRS = 500_000
@@ -49,8 +49,6 @@ _FACTORS = _numbers.integers(0, 1 << 63, (BANDS * BAND_ROWS, 1), np.uint64) * np
 _OFFSETS = _numbers.integers(0, 1 << 63, (BANDS * BAND_ROWS, 1), np.uint64)
 _BAND_FACTORS = _numbers.integers(0, 1 << 63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_NAMES = _numbers.integers(0, 1 << 63, BANDS, np.uint64)
-_LONG_FACTORS = _numbers.integers(0, 1 << 63, (LONG_MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-_LONG_OFFSETS = _numbers.integers(0, 1 << 63, (LONG_MINIMA, 1), np.uint64)
 
 
 def shingle_set(text: str | None, shingle_words: int = 4) -> np.ndarray:
@@ -71,11 +69,11 @@ def shingle_set(text: str | None, shingle_words: int = 4) -> np.ndarray:
     return np.unique(joined ^ joined >> np.uint64(31))
 
 
-def minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS, offsets: np.ndarray = _OFFSETS) -> np.ndarray:
+def minima(shingles: np.ndarray) -> np.ndarray:
     """The upper half of the least value of every hash function over a set that is not empty."""
-    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), _BLOCK):
-        np.minimum(least, (shingles[at : at + _BLOCK] * factors + offsets).min(axis=1), out=least)
+        np.minimum(least, (shingles[at : at + _BLOCK] * _FACTORS + _OFFSETS).min(axis=1), out=least)
     return least >> np.uint64(32)
 
 
@@ -123,62 +121,53 @@ def _agree(a: Column, b: Column) -> Column:
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` of ids (``leader, member``) whose full sets overlap by at least ``percent``.
 
-    Pairs of one ``herd`` are compared together, so each of its texts is sent once, not once a
-    pair. A herd has one leader or a block of them; long leaders are dealt into herds of their
-    own, and MEMBERS_PER_TASK members at a time into tasks.
+    Texts are sent once for each pair's member and once for each leader and
+    MEMBERS_PER_TASK of its members, so a leader of very many is compared by many tasks.
     """
     side = lambda name: sets.select(
         F.col("doc_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("set_key", "n_shingles", "signature"))
     )
     n = [F.col("leader_n_shingles"), F.col("member_n_shingles")]
-    part = F.pmod(F.xxhash64("leader"), F.ceil(n[0] / LONG_SET))
     likely = settled(
-        pairs.groupBy("leader", "member").agg(F.min("herd").alias("herd"))
-        .join(side("leader"), "leader").join(side("member"), "member")
+        pairs.join(side("leader"), "leader").join(side("member"), "member")
         .where((100 * F.least(*n) >= percent * F.greatest(*n)) & _agree(F.col("leader_signature"), F.col("member_signature")))
-        .select(F.xxhash64("herd", part).alias("herd"), "leader", "member", "leader_set_key", "member_set_key")
+        .select("leader", "member", "leader_set_key", "member_set_key")
     )
-    met = likely.groupBy("herd", F.col("member").alias("doc_id"), F.col("member_set_key").alias("set_key")).agg(
-        F.collect_set("leader_set_key").alias("leaders")
-    )
-    tasks = met.groupBy("herd").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
-    members = met.join(tasks, "herd").withColumn("task", F.pmod(F.xxhash64("doc_id"), "tasks")).drop("tasks")
-    leaders = likely.select("herd", F.col("leader").alias("doc_id"), F.col("leader_set_key").alias("set_key")).distinct()
-    wanted = members.unionByName(
-        leaders.join(tasks, "herd").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))).drop("tasks"),
-        allowMissingColumns=True,
+    tasks = likely.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
+    dealt = likely.join(tasks, "leader").withColumn("task", F.pmod(F.xxhash64("member"), "tasks"))
+    to_read = lambda name: dealt.select(
+        "leader_set_key", "leader", "task", F.col(name).alias("doc_id"), F.col(f"{name}_set_key").alias("set_key")
     )
+    wanted = to_read("member").unionByName(to_read("leader").distinct())
     if likely.count() <= BROADCAST_PAIRS:
         wanted = F.broadcast(wanted)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, own = None, {}
+        leader, own = None, np.empty(0, np.uint64)
         for batch in batches:
             a, b = [], []
-            for herd, task, doc_id, key, leaders, text in zip(*batch.columns):
-                if now != (herd, task):
-                    now, own = (herd, task), {}
-                shingles, key = shingle_set(text.as_py(), shingle_words), key.as_py()
+            for leader_key, leader_id, doc_id, key, text in zip(*batch.columns):
+                leader_key, key = leader_key.as_py(), key.as_py()
+                shingles = shingle_set(text.as_py(), shingle_words)
                 # An id that occurs with several texts brings them all; only one is meant.
                 if xxh3_128_digest(shingles.tobytes()) != key:
                     continue
-                if not leaders.is_valid:
-                    own[key] = doc_id, shingles
-                    continue
-                for leader, other in map(own.__getitem__, leaders.as_py()):
-                    shared = len(np.intersect1d(other, shingles, assume_unique=True))
-                    if 100 * shared >= percent * (len(other) + len(shingles) - shared):
-                        a.append(leader), b.append(doc_id)
-            ids = batch.schema.field("doc_id").type
+                if key == leader_key:
+                    leader, own = key, shingles
+                elif leader == leader_key:
+                    shared = len(np.intersect1d(own, shingles, assume_unique=True))
+                    if 100 * shared >= percent * (len(own) + len(shingles) - shared):
+                        a.append(leader_id), b.append(doc_id)
+            ids = batch.schema.field("leader").type
             yield pa.RecordBatch.from_arrays([pa.array(a, ids), pa.array(b, ids)], ["leader", "member"])
 
-    # The leaders' texts come first in their task.
-    group = ["herd", "task"]
+    # The leader's text comes first in its group.
+    group = ["leader_set_key", "task"]
+    met = docs.select("doc_id", "text").join(wanted, "doc_id").repartition(*group)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
-        docs.select("doc_id", "text").join(wanted, "doc_id").repartition(*group)
-        .sortWithinPartitions(*group, F.col("leaders").isNotNull())
-        .select(*group, "doc_id", "set_key", "leaders", "text")
+        met.sortWithinPartitions(*group, F.col("set_key") != F.col("leader_set_key"))
+        .select("leader_set_key", "leader", "doc_id", "set_key", "text")
         .mapInArrow(compared, f"leader {id_type}, member {id_type}")
     )
 
@@ -187,19 +176,25 @@ def _apart(members: DataFrame, groups: DataFrame, sets: DataFrame, compared: int
     """Members of the buckets with several groups, but for buckets whose pairs have all been compared.
 
     ``place`` spreads a bucket's members evenly over its size; those below ``compared`` have
-    met all others, and so has the first leader.
+    met all others, and so has the first leader. ``per_block`` is how many places make a block.
     """
-    grouped = members.where(F.col("size") > max(2, compared)).join(
-        groups.withColumnRenamed("node", "member"), "member", "left"
-    ).withColumn("component", F.coalesce("component", "member"))
-    several = grouped.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    grouped = (
+        members.where(F.col("size") > max(2, compared))
+        .join(groups.withColumnRenamed("node", "member"), "member", "left")
+        .join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member")
+        .withColumn("component", F.coalesce("component", "member"))
+    )
+    fitting = F.floor(SHINGLES_PER_BLOCK / F.max("n_shingles"))
+    several = grouped.groupBy("bucket").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"),
+        F.greatest(F.lit(1), F.least(F.lit(MEMBERS_PER_BLOCK), fitting)).alias("per_block"),
+    ).where("a != b").drop("a", "b")
     place = F.pmod(F.xxhash64("member"), "size")
-    rest = grouped.join(several.select("bucket"), "bucket").where("member != leader").withColumn("place", place)
-    return settled(rest.join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member"))
+    return settled(grouped.join(several, "bucket").where("member != leader").withColumn("place", place))
 
 
-def _long_signatures(members: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``member, signature`` for every distinct id among ``members``, from its text."""
+def _short_hashes(members: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``member, shingles`` for every distinct id among ``members``: half of each shingle's hash, as bytes."""
     wanted = settled(sets.join(members.select(F.col("member").alias("doc_id")).distinct(), "doc_id").select("doc_id", "set_key"))
     if wanted.count() <= BROADCAST_PAIRS:
         wanted = F.broadcast(wanted)
@@ -207,71 +202,76 @@ def _long_signatures(members: DataFrame, sets: DataFrame, docs: DataFrame, shing
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = []
+            found = []
             for text, key in zip(batch.column(1), batch.column(2)):
                 shingles = shingle_set(text.as_py(), shingle_words)
                 meant = xxh3_128_digest(shingles.tobytes()) == key.as_py()
-                signatures.append(minima(shingles, _LONG_FACTORS, _LONG_OFFSETS).astype(np.uint8).tobytes() if meant else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signatures, pa.binary())], ["member", "signature"])
+                found.append(shingles.astype(np.uint32).tobytes() if meant else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.binary())], ["member", "set_key", "shingles"])
 
     met = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "set_key")
-    return met.mapInArrow(rows, f"member {id_type}, signature binary").where("signature is not null").dropDuplicates(["member"])
+    found = met.mapInArrow(rows, f"member {id_type}, set_key binary, shingles binary").where("shingles is not null")
+    return found.dropDuplicates(["member", "set_key"]).drop("set_key")
+
 
+def _links_in_block(members: list[tuple], low: int, high: int, percent: int) -> Iterator[tuple]:
+    """Pairs of ids from different groups whose sets overlap enough, as far as halves of the hashes tell.
 
-def _pairs_between_groups(apart: DataFrame, signatures: DataFrame, low: int, high: int, percent: int) -> DataFrame:
-    """Likely links between different groups of a bucket: its members at the places from ``low`` to ``high``, and those after them.
+    ``members`` are ``(i, j, own, place, group, id, shingles)``: those of block ``i`` at the places
+    from ``low`` to ``high`` are compared with those of block ``j`` after them. Equal halves of
+    different hashes can only add pairs.
+    """
+    i, j = members[0][:2]
+    own, places, groups = (np.array([m[at] for m in members]) for at in (2, 3, 4))
+    sets = [np.frombuffer(m[6], np.uint32) for m in members]
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    # Shingles are numbered, so that those of one set can be looked up in a table of flags.
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    flags = np.zeros(len(distinct), np.uint8)
+    for a in np.flatnonzero((own == i) & (places >= low) & (places < high)):
+        others = (own == j) & (places >= places[a]) & (groups != groups[a])
+        others &= 100 * np.minimum(sizes, sizes[a]) >= percent * np.maximum(sizes, sizes[a])
+        if not others.any():
+            continue
+        mine = numbers[ends[a] - sizes[a] : ends[a]]
+        flags[mine] = 1
+        shared = np.add.reduceat(flags[numbers], ends - sizes, dtype=np.int64)
+        flags[mine] = 0
+        for b in np.flatnonzero(others & (100 * shared >= percent * (sizes[a] + sizes - shared))):
+            yield members[a][5], members[b][5]
+
+
+def _pairs_between_groups(apart: DataFrame, hashes: DataFrame, low: int, high: int, percent: int) -> DataFrame:
+    """Links between different groups of a bucket: its members at the places from ``low`` to ``high``, and those after them.
 
     A bucket's members are dealt into blocks by place, and a task compares two blocks, so a
-    large bucket is spread over many tasks. Sets of too different sizes cannot overlap enough.
+    large bucket is spread over many tasks.
     """
-    block = lambda place: F.floor(place / MEMBERS_PER_BLOCK)
+    block = lambda place: F.floor(place / F.col("per_block"))
     own, last = block(F.col("place")), block(F.col("size") - 1)
-    rows = apart.join(signatures, "member").select(
-        "bucket", "size", "place", "member", F.xxhash64("component").alias("group"), "n_shingles", "signature"
+    as_leader = F.transform(F.sequence(own, last), lambda j: F.struct(own.alias("i"), j.alias("j")))
+    first, final = block(F.lit(low)), F.least(own, block(F.lit(high - 1)))
+    as_member = F.transform(F.sequence(first, final), lambda i: F.struct(i.alias("i"), own.alias("j")))
+    blocks = F.when(F.col("place") < high, F.array_union(as_leader, as_member)).otherwise(as_member)
+    dealt = apart.where(F.col("place") >= low).select(
+        "bucket", F.explode(blocks).alias("blocks"), own.alias("own"), "place", F.xxhash64("component").alias("group"), "member"
     )
-    first = rows.where(F.col("place").between(low, high - 1)).select(
-        "*", F.lit(0).alias("side"), own.alias("i"), F.explode(F.sequence(own, last)).alias("j")
-    )
-    second = rows.where(F.col("place") >= low).select(
-        "*", F.lit(1).alias("side"), F.explode(F.sequence(block(F.lit(low)), F.least(own, block(F.lit(high - 1))))).alias("i"), own.alias("j")
-    )
-    id_type = apart.schema["member"].dataType.simpleString()
-    least = int(np.ceil(MIN_LONG_AGREEMENT * LONG_MINIMA))
+    id_type = apart.schema["member"].dataType
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, leaders = None, []
-        for batch in batches:
-            a, b, herds = [], [], []
-            tasks = np.stack([batch.column(c).to_numpy() for c in ("bucket", "i", "j", "side")], axis=1)
-            ids = batch.column("member").to_pylist()
-            places, groups, sizes = (batch.column(c).to_numpy() for c in ("place", "group", "n_shingles"))
-            signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, LONG_MINIMA)
-            starts = [0, *(np.flatnonzero((tasks[1:] != tasks[:-1]).any(axis=1)) + 1).tolist(), len(tasks)]
-            for start, end in zip(starts, starts[1:]):
-                if start == end:
-                    continue
-                *now, side = tasks[start].tolist()
-                if now != task:
-                    task, leaders = now, []
-                if side == 0:
-                    leaders += [(ids[r], places[r], groups[r], sizes[r], signed[r].copy()) for r in range(start, end)]
-                    continue
-                part = slice(start, end)
-                for leader, place, group, size, signature in leaders:
-                    alike = 100 * np.minimum(size, sizes[part]) >= percent * np.maximum(size, sizes[part])
-                    at = start + np.flatnonzero(alike & (places[part] >= place) & (groups[part] != group))
-                    at = at[np.count_nonzero(signed[at] == signature, axis=1) >= least]
-                    a += [leader] * len(at)
-                    b += [ids[r] for r in at.tolist()]
-                    herds += [hash((task[0], task[1]))] * len(at)
-            kind = batch.schema.field("member").type
-            yield pa.RecordBatch.from_arrays([pa.array(herds, pa.int64()), pa.array(a, kind), pa.array(b, kind)], ["herd", "leader", "member"])
-
-    # The members to compare with the others come first in their task.
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, members in groupby(rows, itemgetter(0, 1, 2)):
+            links = list(_links_in_block([m[1:] for m in members], low, high, percent))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side, kind) for side in zip(*links)], ["leader", "member"])
+
+    kind = to_arrow_type(id_type)
     task = ["bucket", "i", "j"]
     return (
-        first.unionByName(second).drop("size").repartition(*task).sortWithinPartitions(*task, "side")
-        .mapInArrow(compared, f"herd bigint, leader {id_type}, member {id_type}")
+        dealt.join(hashes, "member").select("bucket", "blocks.*", "own", "place", "group", "member", "shingles")
+        .repartition(*task).sortWithinPartitions(*task)
+        .mapInArrow(compared, f"leader {id_type.simpleString()}, member {id_type.simpleString()}")
     )
 
 
@@ -298,14 +298,14 @@ def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -
     central = shared.groupBy("member").agg(F.sum("size").alias("met"))
     lead = shared.join(central, "member").groupBy("bucket").agg(F.max(F.struct("met", "member")).alias("lead"))
     members = settled(shared.join(lead, "bucket").select("bucket", "size", "member", F.col("lead.member").alias("leader")))
-    confirmed = lambda pairs: settled(_confirmed(pairs, sets, docs, shingle_words, percent))
-    links = confirmed(members.where("member != leader").select(F.xxhash64("leader").alias("herd"), "leader", "member"))
+    confirmed = lambda pairs: settled(_confirmed(pairs.distinct(), sets, docs, shingle_words, percent))
+    links = confirmed(members.where("member != leader").select("leader", "member"))
     groups = connected_components(links)
     low, high = 0, FIRST_LEADERS
     apart = _apart(members, groups, sets, low)
-    signatures = None if apart.isEmpty() else settled(_long_signatures(apart, sets, docs, shingle_words))
+    hashes = None if apart.isEmpty() else settled(_short_hashes(apart, sets, docs, shingle_words))
     while not apart.isEmpty():
-        more = confirmed(_pairs_between_groups(apart, signatures, low, high, percent))
+        more = confirmed(_pairs_between_groups(apart, hashes, low, high, percent))
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(links)
