@@ -77,7 +77,8 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
         .select("fp", F.explode(F.sequence(F.lit(0), F.lit(FINGERPRINT_BITS - 1))).alias("blank"))
         .select("fp", "blank", F.col("fp").bitwiseAND(segment).bitwiseAND(blanked).alias("kept"))
     )
-    other = indexed.withColumnRenamed("fp", "other")
+    # Spark estimates this table without the 64 rows made of each fingerprint, and would broadcast gigabytes.
+    other = indexed.withColumnRenamed("fp", "other").hint("merge")
     distance = F.bit_count(F.col("fp").bitwiseXOR(F.col("other")))
     return (
         indexed.join(other, ["blank", "kept"])

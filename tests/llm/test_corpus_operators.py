@@ -68,6 +68,12 @@ def test_close_fingerprints_are_all_found(spark, max_bits):
     assert found == expected
 
 
+def test_signatures_are_not_broadcast(spark):
+    """Every fingerprint has 64 of them, so they outgrow one machine while the documents still look small."""
+    plan = simhash.close_fingerprints(spark.range(1000))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200)]
     links += [(5, 5), (7, None), (301, 300), (300, 301)]
