@@ -27,13 +27,13 @@ MAX_REPEAT_PERCENT = 50
 
 STATS = "_quality_stats"
 
-# What the rules may test, each derived from the statistics of one document with words.
+# What the rules may test. A document without words has no shares (null), and no condition on them holds for it.
 FEATURES = {
     "n_words": lambda s: s["n_words"],
-    "chars_per_word": lambda s: s["word_chars"] / s["n_words"],
-    "symbols_per_word": lambda s: s["n_symbols"] / s["n_words"],
-    "dup_lines_per_word": lambda s: s["n_dup_lines"] / s["n_words"],
-    "repeated_share": lambda s: s["n_repeat_words"] / s["n_words"],
+    "chars_per_word": lambda s: F.try_divide(s["word_chars"], s["n_words"]),
+    "symbols_per_word": lambda s: F.try_divide(s["n_symbols"], s["n_words"]),
+    "dup_lines_per_word": lambda s: F.try_divide(s["n_dup_lines"], s["n_words"]),
+    "repeated_share": lambda s: F.try_divide(s["n_repeat_words"], s["n_words"]),
 }
 
 

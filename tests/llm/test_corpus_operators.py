@@ -129,6 +129,15 @@ def test_learned_rules_hold_on_unseen_documents(spark, odd_docs, no_docs):
     assert quality.judged(no_docs, rules).count() == 0
 
 
+@pytest.mark.parametrize("feature", quality.FEATURES)
+def test_documents_without_words_are_judged(spark, feature):
+    docs = spark.createDataFrame([(1, ""), (2, None), (3, " \n"), (4, prose(4, 80))], "doc_id int, text string")
+    judged = quality.judged(docs, [(quality.Condition(feature, True, 1e9),)])
+    assert {(r.doc_id, r.base_failed, r.kept) for r in judged.collect()} == {
+        (1, True, False), (2, True, False), (3, True, False), (4, False, True)
+    }
+
+
 def test_repeated_passages(spark, odd_docs, no_docs):
     cleaned = passages.drop_repeats(odd_docs)
     rows = defaultdict(list)
