@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import batch_search
+from quire.operators import batch_search, search_logs
 from quire.operators.queries import parse_clauses
 from quire.plans.engine import SearchIndex
 
@@ -50,3 +50,17 @@ def test_tokens_that_share_a_position_all_count(spark):
     queries = spark.createDataFrame([(q,) for q in ("a b", "a c", "b a", "a")], "query string")
     counts = index.answers(parse_clauses(queries, ["query"]), "query").counts()
     assert {r["query"]: r["matches"] for r in counts.collect()} == {"a b": 1, "a c": 1, "a": 2}
+
+
+@pytest.mark.parametrize("job", ["zero_result_queries", "failed_search_rewrites"])
+def test_failures_need_no_row_for_every_match(spark, searched, monkeypatch, job):
+    index, clauses = searched
+    full = {r["query"] for r in index.search(clauses, ["query"]).select("query").distinct().collect()}
+    monkeypatch.setattr(SearchIndex, "clause_matches", None)
+    asked = clauses.select("query").distinct().withColumn("query_id", F.xxhash64("query"))
+    log = asked.select("query_id", "query", F.lit("s").alias("session_id"), F.lit(1).alias("user_id"), F.col("query_id").alias("issued_at"))
+    found = {r["query"] for r in getattr(search_logs, job)(index, log).collect()}
+    failed = {r["query"] for r in asked.collect()} - full
+    last = max(r["query_id"] for r in asked.collect() if r["query"] in full)
+    later = {r["query"] for r in asked.collect() if r["query_id"] > last}
+    assert found == (failed if job == "zero_result_queries" else failed - later)
