@@ -64,3 +64,13 @@ def test_failures_need_no_row_for_every_match(spark, searched, monkeypatch, job)
     last = max(r["query_id"] for r in asked.collect() if r["query"] in full)
     later = {r["query"] for r in asked.collect() if r["query_id"] > last}
     assert found == (failed if job == "zero_result_queries" else failed - later)
+
+
+def test_answers_are_compared_without_full_rankings(spark, searched, monkeypatch):
+    index, clauses = searched
+    matches = {r["query"]: r["count"] for r in index.search(clauses, ["query"]).groupBy("query").count().collect()}
+    monkeypatch.setattr(SearchIndex, "search", None)
+    log = clauses.select("query").distinct()
+    found = search_logs.compare_answers(index, index, log).collect()
+    assert {r["query"]: r["stored_matches"] for r in found} == matches
+    assert all(r["same_first"] and r["folder_matches"] == r["stored_matches"] and r["shared_top"] == min(10, r["stored_matches"]) for r in found)
