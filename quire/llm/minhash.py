@@ -175,11 +175,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words
 def _apart(members: DataFrame, groups: DataFrame, sets: DataFrame, compared: int) -> DataFrame:
     """Members of the buckets with several groups, but for buckets whose pairs have all been compared.
 
-    ``place`` spreads a bucket's members evenly over its size; those below ``compared`` have
-    met all others, and so has the first leader. ``per_block`` is how many places make a block.
+    Leaders are left out, as they have met all others: a bucket whose other members are in one group
+    is done. ``place`` spreads a bucket's members evenly over its size; those below ``compared`` have
+    met all others. ``per_block`` is how many places make a block.
     """
     grouped = (
-        members.where(F.col("size") > max(2, compared))
+        members.where((F.col("size") > max(2, compared)) & (F.col("member") != F.col("leader")))
         .join(groups.withColumnRenamed("node", "member"), "member", "left")
         .join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member")
         .withColumn("component", F.coalesce("component", "member"))
@@ -190,7 +191,7 @@ def _apart(members: DataFrame, groups: DataFrame, sets: DataFrame, compared: int
         F.greatest(F.lit(1), F.least(F.lit(MEMBERS_PER_BLOCK), fitting)).alias("per_block"),
     ).where("a != b").drop("a", "b")
     place = F.pmod(F.xxhash64("member"), "size")
-    return settled(grouped.join(several, "bucket").where("member != leader").withColumn("place", place))
+    return settled(grouped.join(several, "bucket").withColumn("place", place))
 
 
 def _short_hashes(members: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -306,11 +307,14 @@ def minhash_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -
     hashes = None if apart.isEmpty() else settled(_short_hashes(apart, sets, docs, shingle_words))
     while not apart.isEmpty():
         more = confirmed(_pairs_between_groups(apart, hashes, low, high, percent))
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links)
         low, high = high, high * MORE_LEADERS
-        apart = _apart(members, groups, sets, low)
+        if more.isEmpty():
+            apart = apart.where(F.col("size") > low)
+            continue
+        links = links.unionByName(more)
+        groups = connected_components(links)
+        # Groups only grow, so a bucket that is in one group stays so.
+        apart = _apart(apart.select(*members.columns), groups, sets, low)
     named = sets.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")
     )

@@ -145,3 +145,11 @@ def test_filter_audit_of_odd_rows(spark):
     first = filter_audit.filter_audit(docs, labels).where("filter_order = 'ABCDE' and step = 1 and part = ''").first()
     assert (first.removed, first.good_lost, first.toxic_lost, first.unique_fails) == (3, 2, 2, 2)
     assert filter_audit.filter_audit(docs.limit(0), labels).count() == 0
+
+
+def test_buckets_with_only_the_leader_apart_are_done(spark):
+    members = spark.createDataFrame([(7, 4, m, 1) for m in (1, 2, 3, 4)], "bucket bigint, size bigint, member bigint, leader bigint")
+    sets = spark.createDataFrame([(i, 10) for i in range(1, 5)], "doc_id bigint, n_shingles bigint")
+    groups = lambda rows: spark.createDataFrame(rows, "node bigint, component bigint")
+    assert minhash._apart(members, groups([(2, 2), (3, 2), (4, 2)]), sets, 0).isEmpty()
+    assert {r.member for r in minhash._apart(members, groups([(3, 2), (2, 2)]), sets, 0).collect()} == {2, 3, 4}
