@@ -28,3 +28,8 @@ def test_top_k_limits_each_group(spark, sample_docs):
     best = ranking.top_k(scores, ["query"], [ranking.score_order(), *idx.doc_order()], 2)
     best.collect()
     assert "WindowGroupLimit" in plan_of(best)
+
+
+def test_tokens_are_split_without_a_match_object_for_each(sample_docs):
+    plan = plan_of(indexing.tokenize(sample_docs))
+    assert "split(" in plan and "regexp_extract_all" not in plan
