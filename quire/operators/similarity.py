@@ -64,8 +64,10 @@ def feedback_rerank(
     )
     length = expanded.groupBy(*key).agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("_len"))
     matched = results.select(*key, doc)
+    # Few terms are in the query or its top documents; the others of a match would only be multiplied by its queries.
+    wanted = dw.join(expanded.select("term").distinct(), "term", "left_semi")
     dot = (
-        matched.join(dw, doc)
+        matched.join(wanted, doc)
         .join(expanded, [*key, "term"])
         .groupBy(*key, doc)
         .agg(F.sum(F.col("qw") * F.col("dn")).alias("_dot"))

@@ -30,6 +30,24 @@ def test_top_k_limits_each_group(spark, sample_docs):
     assert "WindowGroupLimit" in plan_of(best)
 
 
+def clauses_of(spark, query: str):
+    return parse_clauses(spark.createDataFrame([(1, query)], "query_id bigint, query string"))
+
+
 def test_tokens_are_split_without_a_match_object_for_each(sample_docs):
     plan = plan_of(indexing.tokenize(sample_docs))
     assert "split(" in plan and "regexp_extract_all" not in plan
+
+
+def test_kept_index_computes_its_statistics_once(sample_docs):
+    idx = SearchIndex.from_corpus(sample_docs).persist()
+    for statistics in (idx.term_stats, idx.norms):
+        assert "Aggregate" not in plan_of(statistics)
+
+
+def test_weights_of_documents_are_those_of_the_whole_corpus(sample_docs):
+    idx = SearchIndex.from_corpus(sample_docs)
+    some = sample_docs.where(F.col("doc_name").isin("1.txt", "9.txt"))
+    rows = lambda df: {(r.term, r.doc_name): round(r.normalized, 12) for r in df.collect()}
+    expected = rows(idx.weights.where(F.col("doc_name").isin("1.txt", "9.txt")))
+    assert rows(idx.weights_of_documents(some)) == expected and len(expected) == 13
