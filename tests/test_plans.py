@@ -45,6 +45,14 @@ def test_kept_index_computes_its_statistics_once(sample_docs):
         assert "Aggregate" not in plan_of(statistics)
 
 
+def test_explained_scores_search_once(spark, sample_docs):
+    idx = SearchIndex.from_corpus(sample_docs)
+    clauses = clauses_of(spark, "'angels fools' AND in")
+    searches = plan_of(idx.matches(clauses, ["query_id"])).count("Union")
+    assert searches > 0
+    assert plan_of(idx.explain(clauses, ["query_id"])).count("Union") == searches
+
+
 def test_weights_of_documents_are_those_of_the_whole_corpus(sample_docs):
     idx = SearchIndex.from_corpus(sample_docs)
     some = sample_docs.where(F.col("doc_name").isin("1.txt", "9.txt"))
