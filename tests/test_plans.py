@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import indexing, ranking
 from quire.operators.queries import parse_clauses
+from quire.plans import jobs
 from quire.plans.engine import SearchIndex
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -59,3 +60,11 @@ def test_weights_of_documents_are_those_of_the_whole_corpus(sample_docs):
     rows = lambda df: {(r.term, r.doc_name): round(r.normalized, 12) for r in df.collect()}
     expected = rows(idx.weights.where(F.col("doc_name").isin("1.txt", "9.txt")))
     assert rows(idx.weights_of_documents(some)) == expected and len(expected) == 13
+
+
+def test_compacted_lines_are_made_once(spark, tmp_path):
+    lines = [(1, 0, 1, "<mercy : 1.txt: 2 ; 2.txt: 1>"), (2, 0, 2, "<angels : 2.txt: 2>")]
+    spark.createDataFrame(lines, "line_id bigint, shard int, line_no int, value string").write.parquet(f"{tmp_path}/index_lines.parquet")
+    found = jobs.compact_index_text(spark, str(tmp_path))
+    assert "InMemoryTableScan" in plan_of(found)
+    assert [r.line for r in found.orderBy("term").collect()] == ["<angels : 2.txt: 2>", "<mercy : 1.txt: 2 ; 2.txt: 1>"]
