@@ -13,21 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.matching import postings_of_terms
 from quire.operators.ranking import rank_results
 
 FEATURES = ["score", "inv_rank", "query_tf", "query_idf", "log_length"]
 
 
-def match_features(results: DataFrame, qvec: DataFrame, weights: DataFrame, doc: str = "doc_name") -> DataFrame:
+def match_features(results: DataFrame, qvec: DataFrame, postings: DataFrame, doc: str = "doc_name") -> DataFrame:
     """``query_id, doc, <FEATURES>`` for every ranked match."""
     q = qvec.select("query_id", "term", F.col("idf").alias("q_idf"))
-    dw = weights.select("term", doc, "log_tf")
+    log_tf = 1.0 + F.log10(F.col("tf").cast("double"))
+    dw = postings_of_terms(postings, q).select("term", doc, log_tf.alias("log_tf"))
     term_feats = (
         results.select("query_id", doc).join(q, "query_id").join(dw, ["term", doc], "left")
         .groupBy("query_id", doc)
         .agg(F.sum(F.coalesce("log_tf", F.lit(0.0))).alias("query_tf"), F.sum("q_idf").alias("query_idf"))
     )
-    length = weights.groupBy(doc).agg(F.log1p(F.sum("tf")).alias("log_length"))
+    length = postings.groupBy(doc).agg(F.log1p(F.sum("tf")).alias("log_length"))
     return (
         results.join(term_feats, ["query_id", doc]).join(length, doc)
         .withColumn("inv_rank", 1.0 / F.col("rank"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quire.operators import indexing, ranking
+from quire.operators import indexing, ranking, reranking
 from quire.operators.queries import parse_clauses
 from quire.plans import jobs
 from quire.plans.engine import SearchIndex
@@ -54,6 +54,15 @@ def test_explained_scores_search_once(spark, sample_docs):
     assert plan_of(idx.explain(clauses, ["query_id"])).count("Union") == searches
 
 
+def test_match_features_need_no_document_lengths_in_weights(spark, sample_docs):
+    idx = SearchIndex.from_corpus(sample_docs).persist()
+    clauses = clauses_of(spark, "fools AND in")
+    results = idx.search(clauses, ["query_id"]).localCheckpoint()
+    features = reranking.match_features(results, idx.query_vector(clauses, ["query_id"]), idx.postings)
+    assert features.count() == 4
+    assert "partitionBy" not in plan_of(features.select("query_tf")) and "norm" not in plan_of(features)
+
+
 def test_weights_of_documents_are_those_of_the_whole_corpus(sample_docs):
     idx = SearchIndex.from_corpus(sample_docs)
     some = sample_docs.where(F.col("doc_name").isin("1.txt", "9.txt"))
