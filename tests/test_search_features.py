@@ -151,6 +151,13 @@ def test_neighbours_match_all_pairs(spark, k):
     assert neighbours.close_pairs(named, k, rare=12).count() < 0.1 * len(vectors) ** 2
 
 
+def test_only_the_nearest_of_documents_that_share_common_words_are_returned(spark):
+    pick = random.Random(5)
+    words = [(i, f"c{n}", 0.5) for i in range(300) for n in pick.sample(range(9), 4)]
+    found = neighbours.close_pairs(spark.createDataFrame(words, "vector bigint, term string, w double"), 2, rare=10)
+    assert found.count() <= 300 * 2 * neighbours.LEAST_BLOCKS
+
+
 def test_patterns_match_a_scan_of_all_words(spark):
     words = ["mercy", "mercy,", "merc", "amerce", "a%b", "a_b", "axb", "a\\b", "é", "中文", "x" * 3000 + "y", "*", "ab"]
     patterns = ["merc*", "*merc", "*merc*", "mercy", "a%b", "a_*", "a\\*", "*", "**", "a*b", "*é", "*x*y", "中*", "zz*", "m*c*y"]
