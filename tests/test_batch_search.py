@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import batch_search, search_logs
+from quire.operators import batch_search, evaluation, search_logs
 from quire.operators.queries import parse_clauses
+from quire.plans import jobs
 from quire.plans.engine import SearchIndex
 
 
@@ -74,3 +75,10 @@ def test_answers_are_compared_without_full_rankings(spark, searched, monkeypatch
     found = search_logs.compare_answers(index, index, log).collect()
     assert {r["query"]: r["stored_matches"] for r in found} == matches
     assert all(r["same_first"] and r["folder_matches"] == r["stored_matches"] and r["shared_top"] == min(10, r["stored_matches"]) for r in found)
+
+
+def test_pool_coverage_needs_no_full_ranking(spark, small_tables, monkeypatch):
+    grades = jobs.consensus_judgments(spark, small_tables)
+    expected = evaluation.judged_pool_coverage(jobs.search_query_set(spark, small_tables), grades).collect()
+    monkeypatch.setattr(SearchIndex, "search", None)
+    assert sorted(jobs.judged_pool_coverage(spark, small_tables).collect()) == sorted(expected)
